@@ -83,14 +83,17 @@ def assign_tiers(users: DataFrame, edges: DataFrame, column: str = "engaged_time
     """Label each user by the lowest tier whose upper edge is at least its mean.
 
     Equal means share a tier and tiers can be empty; a null mean stays null.
-    The one-row edge table is read as a scalar subquery, so no join is needed.
+    The edge table is exactly one row of three numbers, so it is fetched once
+    and applied as literals: no join and no per-row subquery.
     """
-    e = edges.select(F.struct("q25", "q50", "q75").alias("e")).scalar()
+    row = edges.select("q25", "q50", "q75").first()
     v = F.col(column)
     labels = cfg.tier_labels
-    tier = (F.when(v <= e.getField("q25"), F.lit(labels[0]))
-            .when(v <= e.getField("q50"), F.lit(labels[1]))
-            .when(v <= e.getField("q75"), F.lit(labels[2]))
+    if row is None or row["q25"] is None:
+        return users.withColumn(out, F.lit(None).cast("string"))
+    tier = (F.when(v <= F.lit(row["q25"]), F.lit(labels[0]))
+            .when(v <= F.lit(row["q50"]), F.lit(labels[1]))
+            .when(v <= F.lit(row["q75"]), F.lit(labels[2]))
             .when(v.isNotNull(), F.lit(labels[3])))
     return users.withColumn(out, tier)
 

@@ -60,24 +60,24 @@ def exact_quantiles(values: DataFrame, column: str, probs, names=None, partition
         .checkpoint(eager=True)
     )
     totals = ranged.groupBy("pid").agg(F.sum("c").alias("pc"))
-    n_col = totals.agg(F.coalesce(F.sum("pc"), F.lit(0)).alias("n")).scalar()
-
-    # Wanted zero-based ranks for every probability: lo = floor(p(n-1)), hi = min(lo + 1, n - 1).
-    pos = [F.lit(float(p)) * (n_col - F.lit(1)) for p in probs]
-    lo = [F.floor(x) for x in pos]
-    hi = [F.least(x + F.lit(1), n_col - F.lit(1)) for x in lo]
-    frac = [x - y for x, y in zip(pos, lo)]
 
+    # One row per range partition: its starting rank, the total n, and the wanted
+    # zero-based ranks lo = floor(p(n-1)) and hi = min(lo + 1, n - 1) per probability.
     before = F.coalesce(
         F.sum("pc").over(Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    offsets = totals.withColumn("before", before)
-    wanted = None
-    for r in lo + hi:
-        hit = (F.col("before") <= r) & (r < F.col("before") + F.col("pc"))
-        wanted = hit if wanted is None else wanted | hit
-    needed = offsets.where(wanted).select("pid", "before")
-
-    # Only the partitions holding a wanted rank are windowed (offsets has one row per partition).
+    offsets = totals.withColumn("before", before).withColumn("n", F.sum("pc").over(Window.partitionBy()))
+    wanted = F.lit(False)
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("n") - F.lit(1))
+        offsets = (offsets.withColumn(f"lo{i}", F.floor(pos))
+                   .withColumn(f"hi{i}", F.least(F.col(f"lo{i}") + F.lit(1), F.col("n") - F.lit(1)))
+                   .withColumn(f"t{i}", pos - F.col(f"lo{i}")))
+        for r in (F.col(f"lo{i}"), F.col(f"hi{i}")):
+            wanted = wanted | ((F.col("before") <= r) & (r < F.col("before") + F.col("pc")))
+    needed = offsets.where(wanted).drop("pc")
+
+    # Only the partitions holding a wanted rank are windowed; `needed` has at most
+    # 2 * len(probs) rows, bounded by the request rather than the data.
     within = Window.partitionBy("pid").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     located = (
         ranged.join(F.broadcast(needed), "pid")
@@ -88,8 +88,8 @@ def exact_quantiles(values: DataFrame, column: str, probs, names=None, partition
     def value_at(rank):
         return F.max(F.when((F.col("first_rank") <= rank) & (rank <= F.col("last_rank")), F.col("v")))
 
-    aggs = []
-    for name, r_lo, r_hi, t in zip(names, lo, hi, frac):
-        v_lo, v_hi = value_at(r_lo), value_at(r_hi)
-        aggs.append((v_lo + (v_hi - v_lo) * t).alias(name))
-    return located.agg(*aggs).select(n_col.cast("long").alias("n"), *names)
+    aggs = [F.coalesce(F.max("n"), F.lit(0)).cast("long").alias("n")]
+    for i, name in enumerate(names):
+        v_lo, v_hi = value_at(F.col(f"lo{i}")), value_at(F.col(f"hi{i}"))
+        aggs.append((v_lo + (v_hi - v_lo) * F.max(f"t{i}")).alias(name))
+    return located.agg(*aggs)
