@@ -105,3 +105,45 @@ def tier_order(tier="engagement_tier", cfg: ChurnConfig = DEFAULT_CONFIG):
     for i, label in enumerate(cfg.tier_labels, start=1):
         expr = F.when(t == label, F.lit(i)) if expr is None else expr.when(t == label, F.lit(i))
     return expr.cast("int")
+
+
+def engagement_trajectory(engagement: DataFrame, users: DataFrame) -> DataFrame:
+    """Mean engagement per (is_churned, weeks before the reference week), all offsets included."""
+    uw = engagement_user_weeks(engagement).where(F.col("date_week").isNotNull())
+    j = uw.join(users.select("user_id", "ref_week", "is_churned"), "user_id").withColumn("off", weeks_before())
+    return j.where(F.col("off").isNotNull()).groupBy("is_churned", F.col("off").alias("weeks_before_ref")).agg(
+        F.sum("rows").alias("rows"), F.count_distinct("user_id").alias("users"),
+        F.try_divide(F.sum("engaged_time_sum"), F.sum("engaged_time_n")).alias("engaged_time_avg"),
+        F.try_divide(F.sum("pageviews_sum"), F.sum("pageviews_n")).alias("pageviews_avg"))
+
+
+def user_week_panel(subs: DataFrame, engagement: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """One row per spine (user, week) with a subscription, metrics or funnel row.
+
+    Three per-(user, week) rollups are stacked and folded by one aggregation on
+    (user_id, date_week); spine membership is a semi-join on user_id.
+    """
+    from churnwise.operators.lifecycle import subscriber_user_weeks
+
+    keys = F.col("user_id").isNotNull() & F.col("date_week").isNotNull()
+    subs_uw = subscriber_user_weeks(subs).where(F.col("date_week").isNotNull()).select(
+        "user_id", "date_week", F.col("state_status").alias("status"), F.col("event_rows").alias("events"),
+        F.col("n_Churn").alias("churn_events"))
+    met = engagement_user_weeks(engagement.where(keys)).select(
+        "user_id", "date_week", F.col("rows").alias("metric_rows"), "engaged_time_sum", "engaged_time_n",
+        "pageviews_sum", "pageviews_n")
+    fun = cancellations.where(keys).groupBy("user_id", "date_week").agg(
+        F.count_if(F.col("step_number").isNotNull()).alias("funnel_rows"), F.max("step_number").alias("max_step"),
+        F.lit(1).alias("_f"))
+    stacked = subs_uw.unionByName(met, allowMissingColumns=True).unionByName(fun, allowMissingColumns=True)
+    folded = stacked.groupBy("user_id", "date_week").agg(
+        F.max("status").alias("status"),
+        F.coalesce(F.sum("events"), F.lit(0)).cast("long").alias("events"),
+        F.coalesce(F.sum("churn_events"), F.lit(0)).cast("long").alias("churn_events"),
+        F.coalesce(F.sum("metric_rows"), F.lit(0)).cast("long").alias("metric_rows"),
+        F.try_divide(F.sum("engaged_time_sum"), F.sum("engaged_time_n")).alias("engaged_time"),
+        F.try_divide(F.sum("pageviews_sum"), F.sum("pageviews_n")).alias("pageviews"),
+        F.coalesce(F.sum("funnel_rows"), F.lit(0)).cast("long").alias("funnel_rows"),
+        F.max("max_step").alias("max_step"))
+    spine = subs.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    return folded.join(spine, "user_id", "left_semi")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.exprs import by_week, latest, rnd, safe_ratio
+from churnwise.functions.text import reason_form
 
 
 def funnel_rows(cancellations: DataFrame) -> DataFrame:
@@ -101,3 +102,68 @@ def cancel_reasons_themed(cancellations: DataFrame, themes: DataFrame) -> DataFr
         .select("cancel_reason", "n_mentions", "n_users", "theme")
         .orderBy(F.desc("n_users"), F.asc("cancel_reason"))
     )
+
+
+def funnel_step_paths(cancellations: DataFrame) -> DataFrame:
+    """Users per exact set of distinct steps reached (ascending list), showing skipped steps."""
+    per_user = (funnel_rows(cancellations).where(F.col("user_id").isNotNull()).groupBy("user_id")
+                .agg(F.array_sort(F.collect_set("step_number")).alias("steps")))
+    return per_user.groupBy("steps").agg(F.count("*").alias("users"))
+
+
+def cumulative_funnel_reach(cancellations: DataFrame) -> DataFrame:
+    """Users whose deepest step is at least each observed step, and their share of all entrants.
+
+    Users are reduced to a histogram of deepest steps (one row per step), so
+    the running sum runs over a table bounded by the number of steps.
+    """
+    rows = funnel_rows(cancellations)
+    deepest = rows.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.max("step_number").alias("s"))
+    hist = deepest.groupBy(F.col("s").alias("step_number")).agg(F.count("*").alias("n"))
+    steps = rows.select("step_number").distinct().withColumn("n", F.lit(0).cast("long"))
+    both = hist.unionByName(steps).groupBy("step_number").agg(F.sum("n").alias("n"))
+    down = Window.orderBy(F.desc("step_number")).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum("n").over(Window.partitionBy())
+    reach = both.withColumn("users_at_or_beyond", F.sum("n").over(down).cast("long")).withColumn("total", total)
+    return (reach.select("step_number", "users_at_or_beyond",
+                         rnd(safe_ratio("users_at_or_beyond", "total"), 3).alias("share_of_entrants"))
+            .orderBy("step_number"))
+
+
+def reason_by_funnel_step(cancellations: DataFrame) -> DataFrame:
+    """Mentions and distinct users per (step, exact reason) where both are present."""
+    return (cancellations.where(F.col("step_number").isNotNull() & F.col("cancel_reason").isNotNull())
+            .groupBy("step_number", "cancel_reason")
+            .agg(F.count("*").alias("mentions"), F.count_distinct("user_id").alias("users")))
+
+
+def reason_variants(cancellations: DataFrame) -> DataFrame:
+    """Reasons grouped by normalised form: raw variants, mentions and distinct users per form."""
+    per_user = reason_rows(cancellations).groupBy("cancel_reason", "user_id").agg(F.count("*").alias("m"))
+    forms = (reason_rows(cancellations).select("cancel_reason").distinct()
+             .withColumn("reason_form", reason_form(F.col("cancel_reason"))))
+    j = per_user.join(forms, "cancel_reason").where(F.col("reason_form") != "")
+    return j.groupBy("reason_form").agg(
+        F.count_distinct("cancel_reason").alias("variants"), F.sum("m").cast("long").alias("mentions"),
+        F.count_distinct("user_id").alias("users"))
+
+
+def reason_theme_coverage(cancellations: DataFrame, themes: DataFrame) -> DataFrame:
+    """Distinct reasons, mentions and users per hand-coded theme ('' for uncoded reasons)."""
+    coded = reason_rows(cancellations).join(latest_themes(themes), "cancel_reason", "left").withColumn(
+        "theme", F.coalesce(F.col("theme"), F.lit("")))
+    return coded.groupBy("theme").agg(
+        F.count_distinct("cancel_reason").alias("distinct_reasons"), F.count("*").alias("mentions"),
+        F.count_distinct("user_id").alias("users"))
+
+
+def top_reasons(cancellations: DataFrame, k: int = 20) -> DataFrame:
+    """The k most mentioned exact reasons with their mention counts and rank (a top-k report).
+
+    Counts are combined map-side, and `orderBy().limit(k)` plans as a per-task
+    top-k merged once, so only k rows per task move to the final step.
+    """
+    counts = reason_rows(cancellations).groupBy("cancel_reason").agg(F.count("*").alias("est_mentions"))
+    top = counts.orderBy(F.desc("est_mentions"), F.asc("cancel_reason")).limit(k)
+    return top.withColumn("rank", F.row_number().over(
+        Window.orderBy(F.desc("est_mentions"), F.asc("cancel_reason"))).cast("int"))

@@ -19,3 +19,16 @@ def with_promo_family(users: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG) -> Da
     """has_promo and promo_family from promo_code (no code means 'No promo recorded')."""
     return (users.withColumn("has_promo", F.col("promo_code").isNotNull())
             .withColumn("promo_family", promo_family("promo_code", cfg.promo_rules)))
+
+
+def promo_code_catalog(promos: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per lowercased code: family, raw spellings, rows, users, and users whose first row has it."""
+    coded = promos.where(F.col("promo_code").isNotNull()).withColumn("code_lower", F.lower("promo_code"))
+    cat = coded.groupBy("code_lower").agg(
+        F.count_distinct("promo_code").alias("spellings"), F.count("*").alias("rows"),
+        F.count_distinct("user_id").alias("users"))
+    firsts = (first_promo(promos).where(F.col("promo_code").isNotNull())
+              .groupBy(F.lower("promo_code").alias("code_lower")).agg(F.count("*").alias("first_code_users")))
+    return (cat.join(firsts, "code_lower", "left")
+            .select("code_lower", promo_family("code_lower", cfg.promo_rules).alias("promo_family"), "spellings",
+                    "rows", "users", F.coalesce("first_code_users", F.lit(0)).cast("long").alias("first_code_users")))

@@ -79,3 +79,103 @@ def event_taxonomy(subs: DataFrame) -> DataFrame:
     """Event rows per (action, detail) pair; events with a null detail are left out."""
     return (event_rows(subs).where(F.col("action_detail").isNotNull())
             .groupBy("action", "action_detail").agg(F.count("*").alias("n_rows")))
+
+
+# Actions the lifecycle exports are expected to use.
+KNOWN_ACTIONS = ("Churn", "New", "Renew", "Auto-renew", "Winback", "Reactivation", "Redeem", "Refund", "Migration")
+KNOWN_STATUSES = ("Active", "Churn")
+
+
+def _checks_to_rows(table: str, df: DataFrame, checks: dict) -> DataFrame:
+    counts = df.agg(F.count("*").alias("total"), *[F.count_if(c).alias(n) for n, c in checks.items()])
+    rows = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(n).alias("check_name"),
+                              F.col(n).alias("failing_rows"), F.col("total").alias("total_rows"))
+                     for n in checks])
+    return counts.select(F.inline(rows))
+
+
+def _off_grid(week):
+    return F.col(week).isNotNull() & (F.dayofweek(week) != 2)
+
+
+def _missing(c):
+    return F.col(c).isNull() | F.isnan(c)
+
+
+def export_validation(subs: DataFrame, raw_metrics: DataFrame, cancellations: DataFrame,
+                      promos: DataFrame) -> DataFrame:
+    """Failing row counts per (table, check), computed before the churn tables are built.
+
+    `raw_metrics` keeps NaN values (prefixes removed), so missing and repeated
+    metric rows are judged on the values as delivered.
+    """
+    from churnwise.functions.exprs import parse_start
+
+    action, status = F.col("action"), F.col("subscription_status")
+    text = F.col("first_subscription_datetime")
+    subs_checks = {
+        "null_user": F.col("user_id").isNull(),
+        "null_week": F.col("date_week").isNull(),
+        "off_grid_week": _off_grid("date_week"),
+        "bad_start": text.isNotNull() & parse_start(text).isNull(),
+        "unknown_status": status.isNotNull() & ~status.isin(*KNOWN_STATUSES),
+        "unknown_action": action.isNotNull() & ~action.isin(*KNOWN_ACTIONS),
+    }
+    metric_cols = ("engaged_time_per_user", "pageviews", "quality_reads_per_article_pageviews")
+    missing = _missing(metric_cols[0]) | _missing(metric_cols[1]) | _missing(metric_cols[2])
+    met = _checks_to_rows("metrics", raw_metrics, {"off_grid_week": _off_grid("date_week"),
+                                                    "missing_metric": missing})
+    repeats = (raw_metrics.groupBy(*raw_metrics.columns).agg(F.count("*").alias("n"))
+               .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("failing_rows"),
+                    F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rows"))
+               .select(F.lit("metrics").alias("table_name"), F.lit("repeated_row").alias("check_name"),
+                       "failing_rows", "total_rows"))
+    parts = [
+        _checks_to_rows("churners", subs, subs_checks), met, repeats,
+        _checks_to_rows("cancel_funnel", cancellations, {
+            "null_user": F.col("user_id").isNull(), "null_week": F.col("date_week").isNull(),
+            "no_step_no_reason": F.col("step_number").isNull() & F.col("cancel_reason").isNull()}),
+        _checks_to_rows("promo_codes", promos, {"null_code": F.col("promo_code").isNull()}),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def quarantined_rows(subs: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """Rows lacking a subscriber or a week, with the reason, for audit."""
+    def pick(df, name):
+        bad = F.col("user_id").isNull() | F.col("date_week").isNull()
+        return df.where(bad).select(
+            F.lit(name).alias("source_table"), "row_seq",
+            F.when(F.col("user_id").isNull(), F.lit("null_user")).otherwise(F.lit("null_week")).alias("reason"),
+            "user_id", "date_week")
+    return pick(subs, "churners").unionByName(pick(cancellations, "cancel_funnel"))
+
+
+def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table: rows, groups of rows identical apart from export order and load time, extra rows."""
+    out = None
+    for name, df in tables.items():
+        cols = [c for c in df.columns if c not in ("row_seq", "loaded_at")]
+        groups = df.groupBy(*cols).agg(F.count("*").alias("n"))
+        part = groups.agg(
+            F.lit(name).alias("table_name"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
+            F.count_if(F.col("n") >= 2).alias("duplicate_groups"),
+            F.coalesce(F.sum(F.when(F.col("n") >= 2, F.col("n") - 1)), F.lit(0)).cast("long").alias("extra_rows"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def orphan_activity(subs: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table: distinct users unknown to the subscription export, and their rows."""
+    known = subs.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    out = None
+    for name, df in tables.items():
+        per_user = df.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count("*").alias("n"))
+        orphans = per_user.join(known, "user_id", "left_anti")
+        part = orphans.agg(F.lit(name).alias("table_name"), F.count("*").alias("orphan_users"),
+                           F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("orphan_rows"))
+        out = part if out is None else out.unionByName(part)
+    return out

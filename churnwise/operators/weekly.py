@@ -8,7 +8,7 @@ small aggregation (instead of a chain of full outer joins). Every gap becomes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.config import DEFAULT_CONFIG, ChurnConfig
@@ -71,3 +71,75 @@ def weekly_summary(subs: DataFrame, engagement: DataFrame, cancellations: DataFr
     num = F.col(churn_col) if churn_col else F.lit(0)
     active = F.col(cfg.statuses.get("Active", "users_active"))
     return folded.withColumn("weekly_churn_rate", rnd(safe_ratio(num, active), 5)).orderBy("date_week")
+
+
+def rolling_churn_rate(weekly: DataFrame, days: int = 28) -> DataFrame:
+    """Churn events over active users summed over the weeks in (w - days, w].
+
+    The window runs over the weekly table (one row per week), bounded by the
+    calendar, so it needs no partitioning.
+    """
+    day_no = F.datediff(F.col("date_week"), F.lit("1970-01-01").cast("date"))
+    w = Window.orderBy(day_no).rangeBetween(-(days - 1), 0)
+    return weekly.select(
+        "date_week",
+        F.sum("ev_Churn").over(w).cast("long").alias("churn_events_4w"),
+        F.sum("users_active").over(w).cast("long").alias("active_4w"),
+    ).withColumn("rolling_churn_rate", rnd(safe_ratio("churn_events_4w", "active_4w"), 5)).orderBy("date_week")
+
+
+def weekly_net_change(weekly: DataFrame) -> DataFrame:
+    """Gains (new, winback, reactivation), losses (churn), net and running net per week."""
+    gains = F.col("ev_New") + F.col("ev_Winback") + F.col("ev_Reactivation")
+    out = weekly.select("date_week", gains.cast("long").alias("gains"), F.col("ev_Churn").cast("long").alias("losses"))
+    out = out.withColumn("net", F.col("gains") - F.col("losses"))
+    running = Window.orderBy("date_week").rowsBetween(Window.unboundedPreceding, 0)
+    return out.withColumn("cumulative_net", F.sum("net").over(running).cast("long")).orderBy("date_week")
+
+
+def monthly_churn_summary(subs: DataFrame, churn: DataFrame) -> DataFrame:
+    """Per calendar month: churn events, first-time churners, active users and their ratio."""
+    month = F.trunc("date_week", "month").alias("month")
+    dated = subs.where(F.col("date_week").isNotNull())
+    events = dated.groupBy(month).agg(F.count_if(F.col("action") == "Churn").alias("churn_events"))
+    firsts = (churn.where(F.col("churn_week").isNotNull())
+              .groupBy(F.trunc("churn_week", "month").alias("month")).agg(F.count("*").alias("first_churners")))
+    active = (state_weeks(subs).where(F.col("date_week").isNotNull() & (F.col("subscription_status") == "Active"))
+              .groupBy(month).agg(F.count_distinct("user_id").alias("active_users")))
+    stacked = events.unionByName(firsts, allowMissingColumns=True).unionByName(active, allowMissingColumns=True)
+    folded = stacked.groupBy("month").agg(
+        F.max("churn_events").alias("churn_events"),
+        F.coalesce(F.max("first_churners"), F.lit(0)).alias("first_churners"),
+        F.coalesce(F.max("active_users"), F.lit(0)).alias("active_users"))
+    return (folded.where(F.col("churn_events").isNotNull())
+            .withColumn("churn_rate", rnd(safe_ratio("first_churners", "active_users"), 5)).orderBy("month"))
+
+
+def weekly_engagement_by_status(subs: DataFrame, engagement_weeks: DataFrame) -> DataFrame:
+    """Weekly mean engagement split by the user's deduplicated status that week.
+
+    `engagement_weeks` is the per (user, week) metric rollup, so the join meets
+    two tables keyed by (user_id, date_week), each unique on that key.
+    """
+    st = state_weeks(subs).where(F.col("subscription_status").isNotNull() & F.col("date_week").isNotNull())
+    j = engagement_weeks.where(F.col("date_week").isNotNull()).join(
+        st.select("user_id", "date_week", "subscription_status"), ["user_id", "date_week"])
+    return j.groupBy("date_week", "subscription_status").agg(
+        F.sum("rows").alias("rows"), F.count_distinct("user_id").alias("users"),
+        F.try_divide(F.sum("engaged_time_sum"), F.sum("engaged_time_n")).alias("engaged_time_avg"),
+        F.try_divide(F.sum("pageviews_sum"), F.sum("pageviews_n")).alias("pageviews_avg"))
+
+
+def late_arrivals(tables: dict[str, DataFrame], late_days: int = 14) -> DataFrame:
+    """Per (table, week): rows, rows landing more than `late_days` after the week, and the largest delay."""
+    out = None
+    for name, df in tables.items():
+        start = F.col("date_week").cast("timestamp_ntz")
+        delay_us = F.timestamp_diff("MICROSECOND", start, F.col("loaded_at"))
+        part = df.where(F.col("date_week").isNotNull()).groupBy("date_week").agg(
+            F.count("*").alias("rows"),
+            F.count_if(F.col("loaded_at") > start + F.make_dt_interval(F.lit(late_days))).alias("late_rows"),
+            F.max(F.floor(delay_us / F.lit(86_400_000_000))).cast("long").alias("max_delay_days"),
+        ).select(F.lit(name).alias("table_name"), "date_week", "rows", "late_rows", "max_delay_days")
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -16,6 +16,12 @@ from churnwise.operators import lifecycle as life_ops
 from churnwise.operators import quality as qa_ops
 from churnwise.operators import weekly as wk_ops
 from churnwise.plans import users as user_plans
+from churnwise.operators import approx as approx_ops
+from churnwise.operators import reports as rep_ops
+from churnwise.operators import sequences as seq_ops
+from churnwise.operators import survival as surv_ops
+from churnwise.operators.promotions import first_promo, promo_code_catalog as _promo_catalog, with_promo_family
+from churnwise.sources.exports import strip_prefixes
 from churnwise.sources.exports import load_exports
 
 
@@ -33,7 +39,6 @@ def user_churn(spark: SparkSession, base: str) -> DataFrame:
 
 def user_promo(spark: SparkSession, base: str) -> DataFrame:
     ex = load_exports(spark, base)
-    from churnwise.operators.promotions import first_promo, with_promo_family
     spine = life_ops.subscriber_rollup(ex.subscriptions).select("user_id")
     joined = spine.join(first_promo(ex.promos).drop("_has_row"), "user_id", "left")
     return with_promo_family(joined).select("user_id", "has_promo", "promo_code", "promo_family")
@@ -116,3 +121,234 @@ def source_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def event_taxonomy(spark: SparkSession, base: str) -> DataFrame:
     return qa_ops.event_taxonomy(load_exports(spark, base).subscriptions)
+
+
+# ---- reports over the per-subscriber table ----
+
+
+def _users(spark, base, tiers=False):
+    return user_plans.user_features(load_exports(spark, base), tiers=tiers)
+
+
+def churn_by_segment(spark: SparkSession, base: str) -> DataFrame:
+    return rep_ops.churn_by_segment(_users(spark, base))
+
+
+def churn_by_engagement_tier(spark: SparkSession, base: str) -> DataFrame:
+    return rep_ops.churn_by_engagement_tier(_users(spark, base, tiers=True))
+
+
+def promo_family_by_segment(spark: SparkSession, base: str) -> DataFrame:
+    return rep_ops.promo_family_by_segment(_users(spark, base))
+
+
+def autorenew_state_churn(spark: SparkSession, base: str) -> DataFrame:
+    return rep_ops.autorenew_state_churn(_users(spark, base))
+
+
+def renewal_window_churn(spark: SparkSession, base: str) -> DataFrame:
+    return rep_ops.renewal_window_churn(_users(spark, base))
+
+
+def churn_type_by_tenure_bucket(spark: SparkSession, base: str) -> DataFrame:
+    return rep_ops.churn_type_by_tenure_bucket(user_churn(spark, base))
+
+
+def status_event_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    return rep_ops.status_event_mismatch(_users(spark, base))
+
+
+def negative_tenure_users(spark: SparkSession, base: str) -> DataFrame:
+    ex = load_exports(spark, base)
+    return rep_ops.negative_tenure_users(user_plans.lifecycle_users(ex))
+
+
+def funnel_abandoners(spark: SparkSession, base: str) -> DataFrame:
+    return rep_ops.funnel_abandoners(_users(spark, base, tiers=True))
+
+
+def engagement_decliners(spark: SparkSession, base: str) -> DataFrame:
+    ex = load_exports(spark, base)
+    users = user_plans.lifecycle_users(ex)
+    eng = user_plans.user_engagement_table(ex, users)
+    return rep_ops.engagement_decliners(eng.join(users.select("user_id", "is_churned"), "user_id"))
+
+
+def funnel_to_churn_lag(spark: SparkSession, base: str) -> DataFrame:
+    ex = load_exports(spark, base)
+    users = user_plans.lifecycle_users(ex).select("user_id", "churn_week")
+    funnel = fun_ops.user_funnel_stats(ex.cancellations).select("user_id", "first_funnel_week")
+    return rep_ops.funnel_to_churn_lag(users.join(funnel, "user_id"))
+
+
+def users_without_state(spark: SparkSession, base: str) -> DataFrame:
+    return rep_ops.users_without_state(life_ops.subscriber_rollup(load_exports(spark, base).subscriptions))
+
+
+def stratified_user_sample(spark: SparkSession, base: str) -> DataFrame:
+    return rep_ops.stratified_user_sample(_users(spark, base, tiers=True))
+
+
+# ---- ordered per-user sequences ----
+
+def status_spells(spark: SparkSession, base: str) -> DataFrame:
+    return seq_ops.status_spells(load_exports(spark, base).subscriptions)
+
+
+def status_transition_matrix(spark: SparkSession, base: str) -> DataFrame:
+    return seq_ops.status_transition_matrix(load_exports(spark, base).subscriptions)
+
+
+def steady_state_status(spark: SparkSession, base: str) -> DataFrame:
+    return seq_ops.steady_state_status(load_exports(spark, base).subscriptions)
+
+
+def active_week_streaks(spark: SparkSession, base: str) -> DataFrame:
+    return seq_ops.active_week_streaks(load_exports(spark, base).engagement)
+
+
+def autorenew_toggle_history(spark: SparkSession, base: str) -> DataFrame:
+    return seq_ops.autorenew_toggle_history(load_exports(spark, base).subscriptions)
+
+
+def repeat_churners(spark: SparkSession, base: str) -> DataFrame:
+    return seq_ops.repeat_churners(load_exports(spark, base).subscriptions)
+
+
+def winback_after_churn(spark: SparkSession, base: str) -> DataFrame:
+    ex = load_exports(spark, base)
+    return seq_ops.winback_after_churn(life_ops.subscriber_rollup(ex.subscriptions), ex.subscriptions)
+
+
+def winback_rate_by_churn_type(spark: SparkSession, base: str) -> DataFrame:
+    return seq_ops.winback_rate_by_churn_type(winback_after_churn(spark, base))
+
+
+def segment_drift(spark: SparkSession, base: str) -> DataFrame:
+    return seq_ops.segment_drift(load_exports(spark, base).subscriptions)
+
+
+def start_date_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    ex = load_exports(spark, base)
+    return seq_ops.start_date_conflicts(ex.subscriptions, life_ops.user_profile(ex.subscriptions))
+
+
+def conflicting_state_weeks(spark: SparkSession, base: str) -> DataFrame:
+    return seq_ops.conflicting_state_weeks(load_exports(spark, base).subscriptions)
+
+
+# ---- weekly and monthly views ----
+
+def churn_rate_rolling_4w(spark: SparkSession, base: str) -> DataFrame:
+    return wk_ops.rolling_churn_rate(weekly_summary(spark, base))
+
+
+def weekly_net_change(spark: SparkSession, base: str) -> DataFrame:
+    return wk_ops.weekly_net_change(weekly_summary(spark, base))
+
+
+def monthly_churn_summary(spark: SparkSession, base: str) -> DataFrame:
+    ex = load_exports(spark, base)
+    return wk_ops.monthly_churn_summary(ex.subscriptions, life_ops.subscriber_rollup(ex.subscriptions))
+
+
+def weekly_engagement_by_status(spark: SparkSession, base: str) -> DataFrame:
+    ex = load_exports(spark, base)
+    return wk_ops.weekly_engagement_by_status(ex.subscriptions, eng_ops.engagement_user_weeks(ex.engagement))
+
+
+def user_week_panel(spark: SparkSession, base: str) -> DataFrame:
+    ex = load_exports(spark, base)
+    return eng_ops.user_week_panel(ex.subscriptions, ex.engagement, ex.cancellations)
+
+
+def engagement_trajectory(spark: SparkSession, base: str) -> DataFrame:
+    ex = load_exports(spark, base)
+    return eng_ops.engagement_trajectory(ex.engagement, user_plans.lifecycle_users(ex))
+
+
+def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    ex = load_exports(spark, base)
+    return wk_ops.late_arrivals({"churners": ex.subscriptions, "metrics": ex.engagement,
+                                 "cancel_funnel": ex.cancellations})
+
+
+# ---- funnel, reasons and promotions ----
+
+def funnel_step_paths(spark: SparkSession, base: str) -> DataFrame:
+    return fun_ops.funnel_step_paths(load_exports(spark, base).cancellations)
+
+
+def cumulative_funnel_reach(spark: SparkSession, base: str) -> DataFrame:
+    return fun_ops.cumulative_funnel_reach(load_exports(spark, base).cancellations)
+
+
+def reason_by_funnel_step(spark: SparkSession, base: str) -> DataFrame:
+    return fun_ops.reason_by_funnel_step(load_exports(spark, base).cancellations)
+
+
+def reason_variants(spark: SparkSession, base: str) -> DataFrame:
+    return fun_ops.reason_variants(load_exports(spark, base).cancellations)
+
+
+def reason_theme_coverage(spark: SparkSession, base: str) -> DataFrame:
+    ex = load_exports(spark, base)
+    return fun_ops.reason_theme_coverage(ex.cancellations, ex.themes)
+
+
+def approx_top_reasons(spark: SparkSession, base: str) -> DataFrame:
+    return fun_ops.top_reasons(load_exports(spark, base).cancellations, 20)
+
+
+def promo_code_catalog(spark: SparkSession, base: str) -> DataFrame:
+    return _promo_catalog(load_exports(spark, base).promos)
+
+
+# ---- data quality ----
+
+def export_validation(spark: SparkSession, base: str) -> DataFrame:
+    ex = load_exports(spark, base)
+    return qa_ops.export_validation(ex.subscriptions, strip_prefixes(ex.raw("metrics")), ex.cancellations, ex.promos)
+
+
+def quarantined_rows(spark: SparkSession, base: str) -> DataFrame:
+    ex = load_exports(spark, base)
+    return qa_ops.quarantined_rows(ex.subscriptions, ex.cancellations)
+
+
+def duplicate_rows_report(spark: SparkSession, base: str) -> DataFrame:
+    ex = load_exports(spark, base)
+    return qa_ops.duplicate_rows_report({"churners": ex.subscriptions, "metrics": strip_prefixes(ex.raw("metrics")),
+                                         "cancel_funnel": ex.cancellations, "promo_codes": ex.promos})
+
+
+def orphan_activity(spark: SparkSession, base: str) -> DataFrame:
+    ex = load_exports(spark, base)
+    return qa_ops.orphan_activity(ex.subscriptions, {"metrics": ex.engagement, "cancel_funnel": ex.cancellations,
+                                                     "promo_codes": ex.promos})
+
+
+# ---- survival and cohorts ----
+
+def tenure_survival_curve(spark: SparkSession, base: str) -> DataFrame:
+    return surv_ops.tenure_survival_curve(user_plans.lifecycle_users(load_exports(spark, base)))
+
+
+def start_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    return surv_ops.start_cohort_retention(user_plans.lifecycle_users(load_exports(spark, base)))
+
+
+# ---- approximate aggregates ----
+
+def approx_weekly_distinct_users(spark: SparkSession, base: str) -> DataFrame:
+    ex = load_exports(spark, base)
+    return approx_ops.approx_weekly_distinct_users(ex.subscriptions, ex.engagement)
+
+
+def approx_engagement_tier_edges(spark: SparkSession, base: str) -> DataFrame:
+    ex = load_exports(spark, base)
+    return approx_ops.approx_quantile_edges(user_plans.user_engagement_table(ex), "engaged_time_avg")
+
+
+def approx_tenure_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx_ops.approx_tenure_percentiles(user_churn(spark, base))

@@ -63,8 +63,12 @@ def user_engagement_table(ex: Exports, users: DataFrame | None = None,
     return add_engagement_ratios(spine.join(feats, "user_id", "left"))
 
 
-def user_features(ex: Exports, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every per-user column, typed (dates stay dates), before publication."""
+def user_features(ex: Exports, cfg: ChurnConfig = DEFAULT_CONFIG, tiers: bool = True) -> DataFrame:
+    """Every per-user column, typed (dates stay dates), before publication.
+
+    With `tiers=False` the quartile edges are not computed and engagement_tier
+    is left out, for reports that do not need it.
+    """
     users = lifecycle_users(ex, cfg)
     promo = first_promo(ex.promos).drop("_has_row")
     funnel = user_funnel_stats(ex.cancellations)
@@ -73,6 +77,8 @@ def user_features(ex: Exports, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
               .join(funnel, "user_id", "left")
               .join(feats, "user_id", "left"))
     joined = add_engagement_ratios(with_funnel_flags(with_promo_family(joined, cfg)))
+    if not tiers:
+        return joined
     return assign_tiers(joined, tier_edges(feats, cfg=cfg), cfg=cfg)
 
 
