@@ -1,41 +1 @@
-, wk_state AS (
-  SELECT date_week, count(*) FILTER (WHERE subscription_status = 'Active') AS users_active,
-         count(*) FILTER (WHERE subscription_status = 'Churn') AS users_in_churned_state
-  FROM state_kept WHERE date_week IS NOT NULL AND subscription_status IS NOT NULL GROUP BY date_week
-), wk_events AS (
-  SELECT date_week,
-    count(*) FILTER (WHERE action = 'Auto-renew') AS "ev_Auto-renew", count(*) FILTER (WHERE action = 'Churn') AS "ev_Churn",
-    count(*) FILTER (WHERE action = 'Migration') AS "ev_Migration", count(*) FILTER (WHERE action = 'New') AS "ev_New",
-    count(*) FILTER (WHERE action = 'Reactivation') AS "ev_Reactivation", count(*) FILTER (WHERE action = 'Redeem') AS "ev_Redeem",
-    count(*) FILTER (WHERE action = 'Refund') AS "ev_Refund", count(*) FILTER (WHERE action = 'Renew') AS "ev_Renew",
-    count(*) FILTER (WHERE action = 'Winback') AS "ev_Winback",
-    count(*) FILTER (WHERE action = 'Churn' AND action_detail = 'Active Churn') AS "Active Churn",
-    count(*) FILTER (WHERE action = 'Churn' AND action_detail = 'Passive Churn') AS "Passive Churn"
-  FROM subs WHERE action IS NOT NULL AND date_week IS NOT NULL GROUP BY date_week
-), wk_funnel AS (
-  SELECT date_week, count(DISTINCT user_id) AS funnel_users FROM cancel_funnel
-  WHERE step_number IS NOT NULL AND date_week IS NOT NULL GROUP BY date_week
-), wk_met AS (
-  SELECT date_week, avg(engaged_time_per_user) AS engaged_time_avg, avg(pageviews) AS pageviews_avg,
-         avg(quality_reads_per_article_pageviews) AS quality_read_avg
-  FROM eng WHERE date_week IS NOT NULL GROUP BY date_week
-), weeks AS (
-  SELECT date_week FROM wk_state UNION SELECT date_week FROM wk_events UNION SELECT date_week FROM wk_funnel
-  UNION SELECT date_week FROM wk_met
-), wk AS (
-  SELECT w.date_week,
-    CAST(coalesce(s.users_active, 0) AS BIGINT) AS users_active, CAST(coalesce(s.users_in_churned_state, 0) AS BIGINT) AS users_in_churned_state,
-    CAST(coalesce(e."ev_Auto-renew", 0) AS BIGINT) AS "ev_Auto-renew", CAST(coalesce(e."ev_Churn", 0) AS BIGINT) AS "ev_Churn",
-    CAST(coalesce(e."ev_Migration", 0) AS BIGINT) AS "ev_Migration", CAST(coalesce(e."ev_New", 0) AS BIGINT) AS "ev_New",
-    CAST(coalesce(e."ev_Reactivation", 0) AS BIGINT) AS "ev_Reactivation", CAST(coalesce(e."ev_Redeem", 0) AS BIGINT) AS "ev_Redeem",
-    CAST(coalesce(e."ev_Refund", 0) AS BIGINT) AS "ev_Refund", CAST(coalesce(e."ev_Renew", 0) AS BIGINT) AS "ev_Renew",
-    CAST(coalesce(e."ev_Winback", 0) AS BIGINT) AS "ev_Winback",
-    CAST(coalesce(e."Active Churn", 0) AS BIGINT) AS "Active Churn", CAST(coalesce(e."Passive Churn", 0) AS BIGINT) AS "Passive Churn",
-    CAST(coalesce(f.funnel_users, 0) AS BIGINT) AS funnel_users,
-    coalesce(m.engaged_time_avg, 0.0) AS engaged_time_avg, coalesce(m.pageviews_avg, 0.0) AS pageviews_avg,
-    coalesce(m.quality_read_avg, 0.0) AS quality_read_avg
-  FROM weeks w LEFT JOIN wk_state s USING (date_week) LEFT JOIN wk_events e USING (date_week)
-  LEFT JOIN wk_funnel f USING (date_week) LEFT JOIN wk_met m USING (date_week)
-)
-SELECT *, round_even("ev_Churn" / nullif(users_active, 0) * 100000, 0) / 100000 + 0.0 AS weekly_churn_rate
-FROM wk ORDER BY date_week
+SELECT * FROM weekly ORDER BY date_week

@@ -25,6 +25,8 @@ def duck(base: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if v is pd.NaT:
@@ -48,6 +50,9 @@ def rows_of(df: pd.DataFrame) -> list[tuple]:
     for rec in df.itertuples(index=False, name=None):
         vals = []
         for v in rec:
+            if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+                vals.append(_norm(v))
+                continue
             try:
                 if pd.isna(v) is True:
                     vals.append(None)
