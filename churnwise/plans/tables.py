@@ -352,3 +352,11 @@ def approx_engagement_tier_edges(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_tenure_percentiles(spark: SparkSession, base: str) -> DataFrame:
     return approx_ops.approx_tenure_percentiles(user_churn(spark, base))
+
+
+# ---- the whole batch run ----
+
+def prep_run(spark: SparkSession, base: str) -> DataFrame:
+    """Publish all outputs as a new complete run under the configured output folder."""
+    from churnwise.plans.publish import publish_all
+    return publish_all(spark, base)
