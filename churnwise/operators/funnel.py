@@ -56,13 +56,12 @@ def funnel_steps(cancellations: DataFrame) -> DataFrame:
     )
 
 
-def funnel_summary(cancellations: DataFrame) -> DataFrame:
-    """Reach per step, share of the lowest step and drop-off from the previous step.
+def funnel_conversion(steps: DataFrame) -> DataFrame:
+    """Share of the lowest observed step and drop-off from the previous step, per step row.
 
     The window runs over one row per distinct step, a table bounded by the
     number of steps, so an unpartitioned window is safe at any data size.
     """
-    steps = funnel_steps(cancellations)
     w = Window.orderBy("step_number")
     users = F.col("users_reaching_step")
     return (
@@ -74,6 +73,11 @@ def funnel_summary(cancellations: DataFrame) -> DataFrame:
     )
 
 
+def funnel_summary(cancellations: DataFrame) -> DataFrame:
+    """Reach per step, share of the lowest step and drop-off from the previous step."""
+    return funnel_conversion(funnel_steps(cancellations))
+
+
 def reason_counts(cancellations: DataFrame) -> DataFrame:
     """Per exact reason string: mentions (all rows) and distinct non-null users."""
     return reason_rows(cancellations).groupBy("cancel_reason").agg(

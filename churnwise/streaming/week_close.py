@@ -1,0 +1,41 @@
+"""Per (week, action) event counter that closes each week once its allowance has passed.
+
+Runs inside `applyInPandasWithState`: rows arrive grouped by key, the state
+holds two counters, and an event-time timeout at week + allowance marks the
+week closed. Rows after the allowance are counted as late, never as events.
+"""
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
+# Ship this module's code with each task, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MS_PER_DAY = 86_400_000
+
+
+def make_counter(allowance_days: int):
+    def count_week(key, batches, state):
+        week, action = key
+        if state.hasTimedOut:
+            on_time, late = state.get
+            state.update((on_time, late))
+            yield pd.DataFrame({"date_week": [week], "action": [action], "events": [on_time],
+                                "late_dropped": [late], "closed": [True]})
+            return
+        on_time, late = state.get if state.exists else (0, 0)
+        for pdf in batches:
+            on = int(pdf["on_time"].sum())
+            on_time += on
+            late += len(pdf) - on
+        first = not state.exists
+        state.update((on_time, late))
+        if first:
+            close_ms = int((pd.Timestamp(week) - pd.Timestamp("1970-01-01")).days + allowance_days) * MS_PER_DAY
+            state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame({"date_week": [week], "action": [action], "events": [on_time],
+                            "late_dropped": [late], "closed": [False]})
+
+    return count_week
