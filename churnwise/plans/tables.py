@@ -360,3 +360,16 @@ def prep_run(spark: SparkSession, base: str) -> DataFrame:
     """Publish all outputs as a new complete run under the configured output folder."""
     from churnwise.plans.publish import publish_all
     return publish_all(spark, base)
+
+
+def user_level_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Build the per-subscriber table by merging four load batches into a fresh store."""
+    import uuid
+
+    from churnwise.operators.quantiles import ensure_checkpoint_dir
+    from churnwise.plans.incremental import maintain_user_level
+
+    store = f"{ensure_checkpoint_dir(spark).rstrip('/')}/user-level-store-{uuid.uuid4().hex[:12]}"
+    final = maintain_user_level(spark, base, store, batches=4)
+    return final.select("user_id", "is_churned", "churn_week", "n_churn_events", "tenure_bucket_at_churn",
+                        "max_funnel_step", "engagement_tier")
