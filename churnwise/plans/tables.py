@@ -13,6 +13,7 @@ from churnwise.config import DEFAULT_CONFIG
 from churnwise.operators import engagement as eng_ops
 from churnwise.operators import funnel as fun_ops
 from churnwise.operators import lifecycle as life_ops
+from churnwise.operators import models as model_ops
 from churnwise.operators import quality as qa_ops
 from churnwise.operators import weekly as wk_ops
 from churnwise.plans import users as user_plans
@@ -354,6 +355,28 @@ def approx_tenure_percentiles(spark: SparkSession, base: str) -> DataFrame:
     return approx_ops.approx_tenure_percentiles(user_churn(spark, base))
 
 
+# ---- models ----
+
+def engagement_kmeans_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Engagement segments of every subscriber (KMeans on level and recent change)."""
+    ex = load_exports(spark, base)
+    users = user_plans.lifecycle_users(ex).select("user_id", "is_churned", "ref_week")
+    feats = eng_ops.engagement_features(ex.engagement, users)
+    return model_ops.engagement_kmeans_segments(users.join(feats, "user_id", "left"))
+
+
+def churn_propensity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Churn risk of each active subscriber from a logistic model trained on observed churn."""
+    return model_ops.churn_propensity_scores(user_plans.user_features(load_exports(spark, base), tiers=False))
+
+
+def reason_theme_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """A theme for every stated reason, from a text classifier trained on the hand coding."""
+    ex = load_exports(spark, base)
+    return model_ops.reason_theme_classifier(fun_ops.reason_counts(ex.cancellations),
+                                             fun_ops.latest_themes(ex.themes))
+
+
 # ---- the whole batch run ----
 
 def prep_run(spark: SparkSession, base: str) -> DataFrame:
