@@ -17,6 +17,15 @@ START_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
 
 MICROS_PER_DAY = 86_400_000_000
 
+# The Unicode White_Space characters, which `(?U)\s` matches: U+0009..U+000D,
+# space, U+0085, U+00A0, U+1680, U+2000..U+200A, U+2028, U+2029, U+202F,
+# U+205F and U+3000.
+UNICODE_SPACES = (
+    "\t", "\n", "\x0b", "\x0c", "\r", " ", "\x85", "\xa0", "\u1680",
+    "\u2000", "\u2001", "\u2002", "\u2003", "\u2004", "\u2005", "\u2006", "\u2007", "\u2008", "\u2009",
+    "\u200a", "\u2028", "\u2029", "\u202f", "\u205f", "\u3000",
+)
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -61,7 +70,10 @@ def latest(value, order: Column) -> Column:
 
 def parse_start(text) -> Column:
     """Parse a subscription start as timestamp_ntz; anything malformed becomes null."""
-    trimmed = F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")
+    raw = _col(text)
+    # The Unicode-aware trim is costly per row; run it only when an end character is whitespace.
+    padded = F.substring(raw, 1, 1).isin(*UNICODE_SPACES) | F.substring(raw, -1, 1).isin(*UNICODE_SPACES)
+    trimmed = F.when(padded, F.regexp_replace(raw, r"(?U)^\s+|\s+$", "")).otherwise(raw)
     return F.when(trimmed.rlike(START_PATTERN), trimmed.try_cast("timestamp_ntz"))
 
 

@@ -3,10 +3,10 @@
 The subscription export mixes weekly *state* rows (null `action`: the user's
 status that week) with *event* rows (an `action` happened that week). Most
 per-user features are first/last values "by week" (week ascending, null weeks
-last, then export order). They are computed in two partial-aggregation levels:
-first per (user, week), then per user, so a single scan and a shuffle of
-pre-aggregated rows serve every feature, and a hot account with many rows per
-week is combined map-side before anything moves.
+last, then export order). They are picked in one aggregation per user with
+map-side combine, so a hot account with many rows is reduced to one row per
+task before anything moves; only the per-week status counts need a
+(user, week) level, and that level buffers nothing but fixed-width values.
 """
 
 from __future__ import annotations
@@ -74,6 +74,13 @@ def _action_col(action: str) -> str:
     return f"n_{action}"
 
 
+def _subscriber_rows(subs: DataFrame) -> DataFrame:
+    """Rows of non-null users with the start parsed once, below every aggregate that reads it."""
+    return subs.where(F.col("user_id").isNotNull()).select(
+        "user_id", "date_week", "row_seq", "audience_segment", "subscription_status", "action", "action_detail",
+        parse_start("first_subscription_datetime").alias("start"))
+
+
 def subscriber_user_weeks(subs: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
     """First aggregation level: one row per (user_id, date_week) of non-null users.
 
@@ -83,14 +90,14 @@ def subscriber_user_weeks(subs: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG) ->
     seq = F.col("row_seq")
     action, detail = F.col("action"), F.col("action_detail")
     seg = F.col("audience_segment")
-    start = parse_start("first_subscription_datetime")
+    start = F.col("start")
     is_state = action.isNull()
     is_churn = action == "Churn"
     is_toggle = action.isNotNull() & detail.isin(*cfg.autorenew_details)
     churn_detail = is_churn & detail.isNotNull()
     actions = sorted(set(cfg.user_actions) | {"Churn", "Winback"})
     return (
-        subs.where(F.col("user_id").isNotNull())
+        _subscriber_rows(subs)
         .groupBy("user_id", "date_week")
         .agg(
             F.min_by(seg, F.when(seg.isNotNull(), seq)).alias("seg"),
@@ -111,39 +118,70 @@ def subscriber_user_weeks(subs: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG) ->
     )
 
 
+def week_status_counts(subs: DataFrame) -> DataFrame:
+    """Per user: dated weeks whose first state row (export order) is Active, and Churn.
+
+    Only booleans and longs are buffered, so both levels are hash aggregates
+    with map-side combine; duplicate state rows of a week collapse before the
+    shuffle.
+    """
+    status, seq = F.col("subscription_status"), F.col("row_seq")
+    firsts = (
+        subs.where(F.col("user_id").isNotNull() & F.col("date_week").isNotNull() & F.col("action").isNull())
+        .groupBy("user_id", "date_week")
+        .agg(F.min_by(status == "Active", seq).alias("active"), F.min_by(status == "Churn", seq).alias("churned"))
+    )
+    return firsts.groupBy("user_id").agg(
+        F.count_if(F.col("active")).alias("weeks_active"), F.count_if(F.col("churned")).alias("weeks_churned"))
+
+
 def subscriber_rollup(subs: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Second aggregation level: one row per spine user (distinct non-null user_id).
+    """One row per spine user (distinct non-null user_id).
 
     Columns: audience_segment, first_subscription_datetime, first_week_seen,
     last_week_seen, weeks_active, weeks_churned, churn_week, churn_type,
     n_churn_events, n_<action> for the configured actions, last_autorenew_state,
     last_action, event_rows and has_dated_state. Unused columns are pruned by
     Catalyst, so narrower queries pay only for what they select.
+
+    Every first/last value is picked directly per user with the by-week order
+    (week ascending, null weeks last, then export order), partially aggregated
+    per user before the shuffle. The per-week status counts come from a
+    separate fixed-width aggregate; both sides leave their aggregation
+    hash-partitioned on user_id, so the join between them adds no exchange.
     """
-    uw = subscriber_user_weeks(subs, cfg)
+    rows = _subscriber_rows(subs)
     week = F.col("date_week")
     dated = week.isNotNull()
+    action, detail = F.col("action"), F.col("action_detail")
+    seg, start = F.col("audience_segment"), F.col("start")
+    order = _week_order("row_seq")
+    is_churn = action == "Churn"
+    is_toggle = action.isNotNull() & detail.isin(*cfg.autorenew_details)
     actions = list(cfg.user_actions) + [a for a in ("Winback",) if a not in cfg.user_actions]
-    return uw.groupBy("user_id").agg(
-        F.min_by("seg", F.when(F.col("seg").isNotNull(), _week_order("seg_seq"))).alias("audience_segment"),
-        F.min_by("start", F.when(F.col("start").isNotNull(), _week_order("start_seq"))).alias(
-            "first_subscription_datetime"),
+    picked = rows.groupBy("user_id").agg(
+        F.min_by(seg, F.when(seg.isNotNull(), order)).alias("audience_segment"),
+        F.min_by(start, F.when(start.isNotNull(), order)).alias("first_subscription_datetime"),
         F.min(week).alias("first_week_seen"),
         F.max(week).alias("last_week_seen"),
-        F.count_if(dated & (F.col("state_status") == "Active")).alias("weeks_active"),
-        F.count_if(dated & (F.col("state_status") == "Churn")).alias("weeks_churned"),
-        F.min(F.when(F.col("n_Churn") > 0, week)).alias("churn_week"),
-        F.min_by("churn_type", F.when(F.col("churn_type").isNotNull(), _week_order("churn_type_seq"))).alias(
-            "churn_type"),
-        F.sum("n_Churn").alias("n_churn_events"),
-        *[F.coalesce(F.sum(F.when(dated, F.col(_action_col(a)))), F.lit(0)).alias(_action_col(a))
-          for a in actions],
-        F.max_by("toggle", F.when(F.col("toggle").isNotNull(), _week_order("toggle_seq"))).alias(
-            "last_autorenew_state"),
-        F.max_by("last_action", F.when(F.col("last_action").isNotNull(), _week_order("last_action_seq"))).alias(
-            "last_action"),
-        F.sum("event_rows").alias("event_rows"),
-        F.max(dated & F.col("state_seq").isNotNull()).alias("has_dated_state"),
+        F.min(F.when(is_churn, week)).alias("churn_week"),
+        F.min_by(detail, F.when(is_churn & detail.isNotNull(), order)).alias("churn_type"),
+        F.count_if(is_churn).alias("n_churn_events"),
+        *[F.count_if(dated & (action == a)).alias(_action_col(a)) for a in actions],
+        F.max_by(detail, F.when(is_toggle, order)).alias("last_autorenew_state"),
+        F.max_by(action, F.when(action.isNotNull(), order)).alias("last_action"),
+        F.count_if(action.isNotNull()).alias("event_rows"),
+        F.max(dated & action.isNull()).alias("has_dated_state"),
+    )
+    weeks = week_status_counts(subs)
+    joined = picked.join(weeks, "user_id", "left")
+    cols = [c for c in picked.columns if c not in ("first_week_seen", "last_week_seen")]
+    head = ["user_id", "audience_segment", "first_subscription_datetime", "first_week_seen", "last_week_seen"]
+    return joined.select(
+        *head,
+        F.coalesce(F.col("weeks_active"), F.lit(0)).alias("weeks_active"),
+        F.coalesce(F.col("weeks_churned"), F.lit(0)).alias("weeks_churned"),
+        *[c for c in cols if c not in head],
     )
 
 

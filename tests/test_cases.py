@@ -48,6 +48,16 @@ def test_parse_start(spark):
                    None, None, None, None, None, None]
 
 
+def test_parse_start_trims_unicode_spaces_at_either_end(spark):
+    texts = ["\u30002024-01-01", "2024-01-01\t", "\xa0 2024-01-01 12:00:00\u2009", "2024-01-01\x1c",
+             "\u200b2024-01-01", " ", "", "2024-01- 01"]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string")
+           .select(parse_start("t")).collect()]
+    # U+001C and U+200B are not Unicode white space, so those two stay unparsed.
+    assert got == [dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 12),
+                   None, None, None, None, None]
+
+
 def test_first_state_row_survives(spark):
     df = subs(spark, [(1, W1, "Active", "Core", None, None, None), (1, W1, "Churn", "Core", None, None, None)])
     rows = life.state_weeks(df).collect()
