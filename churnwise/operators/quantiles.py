@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +39,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` computed once and written to the checkpoint folder, with its lineage cut.
+
+    A reliable checkpoint recomputes its input to write it unless the input is
+    cached, so the rows are persisted (memory, spilling to disk) for the
+    duration of the write and released afterwards. The result keeps the
+    partitioning of `df` and survives the loss of the executors that held the
+    cache.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def exact_quantiles(values: DataFrame, column: str, probs, names=None, partitions: int | None = None) -> DataFrame:
     """One row: `n` (non-null values) and one column per probability.
 
@@ -47,18 +65,12 @@ def exact_quantiles(values: DataFrame, column: str, probs, names=None, partition
     spark = values.sparkSession
     names = list(names or [f"q{int(round(p * 100)):02d}" for p in probs])
     parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ensure_checkpoint_dir(spark)
-
     hist = (
         values.select(F.col(column).cast("double").alias("v"))
         .where(F.col("v").isNotNull() & ~F.isnan("v"))
         .groupBy("v").agg(F.count("*").alias("c"))
     )
-    ranged = (
-        hist.repartitionByRange(parts, "v")
-        .withColumn("pid", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    ranged = checkpointed(hist.repartitionByRange(parts, "v").withColumn("pid", F.spark_partition_id()))
     totals = ranged.groupBy("pid").agg(F.sum("c").alias("pc"))
 
     # One row per range partition: its starting rank, the total n, and the wanted

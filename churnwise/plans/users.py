@@ -21,6 +21,7 @@ from churnwise.operators.engagement import (
 from churnwise.operators.funnel import user_funnel_stats, with_funnel_flags
 from churnwise.operators.lifecycle import reference_week, subscriber_rollup, with_tenure
 from churnwise.operators.promotions import first_promo, with_promo_family
+from churnwise.operators.quantiles import checkpointed
 from churnwise.sources.exports import Exports
 
 # Published user table columns, in order.
@@ -79,7 +80,12 @@ def user_features(ex: Exports, cfg: ChurnConfig = DEFAULT_CONFIG, tiers: bool =
     joined = add_engagement_ratios(with_funnel_flags(with_promo_family(joined, cfg)))
     if not tiers:
         return joined
-    return assign_tiers(joined, tier_edges(feats, cfg=cfg), cfg=cfg)
+    # The tier edges are quantiles over this same table, so it is written once to
+    # the session's checkpoint folder and both the edges and the tiered output
+    # read it back instead of recomputing the roll-ups and joins twice. The
+    # checkpoint keeps the user_id hash partitioning of the joins.
+    materialized = checkpointed(joined)
+    return assign_tiers(materialized, tier_edges(materialized, cfg=cfg), cfg=cfg)
 
 
 def publish_user_level(features: DataFrame) -> DataFrame:
