@@ -102,7 +102,7 @@ def cancel_reasons_themed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def qa_scorecard(spark: SparkSession, base: str) -> DataFrame:
-    return qa_ops.qa_scorecard(user_plans.user_features(load_exports(spark, base)))
+    return qa_ops.qa_scorecard(user_plans.user_features(load_exports(spark, base), engagement=False))
 
 
 def churn_by_promo_family(spark: SparkSession, base: str) -> DataFrame:
@@ -127,12 +127,12 @@ def event_taxonomy(spark: SparkSession, base: str) -> DataFrame:
 # ---- reports over the per-subscriber table ----
 
 
-def _users(spark, base, tiers=False):
-    return user_plans.user_features(load_exports(spark, base), tiers=tiers)
+def _users(spark, base, tiers=False, engagement=True):
+    return user_plans.user_features(load_exports(spark, base), tiers=tiers, engagement=engagement)
 
 
 def churn_by_segment(spark: SparkSession, base: str) -> DataFrame:
-    return rep_ops.churn_by_segment(_users(spark, base))
+    return rep_ops.churn_by_segment(_users(spark, base, engagement=False))
 
 
 def churn_by_engagement_tier(spark: SparkSession, base: str) -> DataFrame:
@@ -140,15 +140,15 @@ def churn_by_engagement_tier(spark: SparkSession, base: str) -> DataFrame:
 
 
 def promo_family_by_segment(spark: SparkSession, base: str) -> DataFrame:
-    return rep_ops.promo_family_by_segment(_users(spark, base))
+    return rep_ops.promo_family_by_segment(_users(spark, base, engagement=False))
 
 
 def autorenew_state_churn(spark: SparkSession, base: str) -> DataFrame:
-    return rep_ops.autorenew_state_churn(_users(spark, base))
+    return rep_ops.autorenew_state_churn(_users(spark, base, engagement=False))
 
 
 def renewal_window_churn(spark: SparkSession, base: str) -> DataFrame:
-    return rep_ops.renewal_window_churn(_users(spark, base))
+    return rep_ops.renewal_window_churn(_users(spark, base, engagement=False))
 
 
 def churn_type_by_tenure_bucket(spark: SparkSession, base: str) -> DataFrame:
@@ -156,7 +156,7 @@ def churn_type_by_tenure_bucket(spark: SparkSession, base: str) -> DataFrame:
 
 
 def status_event_mismatch(spark: SparkSession, base: str) -> DataFrame:
-    return rep_ops.status_event_mismatch(_users(spark, base))
+    return rep_ops.status_event_mismatch(_users(spark, base, engagement=False))
 
 
 def negative_tenure_users(spark: SparkSession, base: str) -> DataFrame:

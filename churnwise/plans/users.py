@@ -64,20 +64,23 @@ def user_engagement_table(ex: Exports, users: DataFrame | None = None,
     return add_engagement_ratios(spine.join(feats, "user_id", "left"))
 
 
-def user_features(ex: Exports, cfg: ChurnConfig = DEFAULT_CONFIG, tiers: bool = True) -> DataFrame:
+def user_features(ex: Exports, cfg: ChurnConfig = DEFAULT_CONFIG, tiers: bool = True,
+                  engagement: bool = True) -> DataFrame:
     """Every per-user column, typed (dates stay dates), before publication.
 
     With `tiers=False` the quartile edges are not computed and engagement_tier
-    is left out, for reports that do not need it.
+    is left out, for reports that do not need it. With `engagement=False` the
+    metrics export is not read at all (no engagement columns, no tier).
     """
     users = lifecycle_users(ex, cfg)
     promo = first_promo(ex.promos).drop("_has_row")
     funnel = user_funnel_stats(ex.cancellations)
+    joined = with_funnel_flags(with_promo_family(
+        users.join(promo, "user_id", "left").join(funnel, "user_id", "left"), cfg))
+    if not engagement:
+        return joined
     feats = engagement_features(ex.engagement, users.select("user_id", "ref_week"), cfg)
-    joined = (users.join(promo, "user_id", "left")
-              .join(funnel, "user_id", "left")
-              .join(feats, "user_id", "left"))
-    joined = add_engagement_ratios(with_funnel_flags(with_promo_family(joined, cfg)))
+    joined = add_engagement_ratios(joined.join(feats, "user_id", "left"))
     if not tiers:
         return joined
     # The tier edges are quantiles over this same table, so it is written once to
