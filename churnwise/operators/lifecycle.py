@@ -118,21 +118,27 @@ def subscriber_user_weeks(subs: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG) ->
     )
 
 
-def week_status_counts(subs: DataFrame) -> DataFrame:
-    """Per user: dated weeks whose first state row (export order) is Active, and Churn.
+def first_state_flags(subs: DataFrame, statuses: dict[str, str]) -> DataFrame:
+    """One row per (user_id, date_week) holding state rows; a null user or week is one value of the key.
 
-    Only booleans and longs are buffered, so both levels are hash aggregates
-    with map-side combine; duplicate state rows of a week collapse before the
-    shuffle.
+    For each `status -> name` pair, `name` tells whether the first state row of
+    that user-week in export order has that status (null when its status is
+    null). Only booleans are buffered, so this is a hash aggregate with
+    map-side combine: repeated state rows collapse before the shuffle.
     """
     status, seq = F.col("subscription_status"), F.col("row_seq")
-    firsts = (
-        subs.where(F.col("user_id").isNotNull() & F.col("date_week").isNotNull() & F.col("action").isNull())
-        .groupBy("user_id", "date_week")
-        .agg(F.min_by(status == "Active", seq).alias("active"), F.min_by(status == "Churn", seq).alias("churned"))
-    )
+    return state_rows(subs).groupBy("user_id", "date_week").agg(
+        *[F.min_by(status == s, seq).alias(name) for s, name in statuses.items()])
+
+
+def week_status_counts(subs: DataFrame) -> DataFrame:
+    """Per user: dated weeks whose first state row (export order) is Active, and Churn."""
+    firsts = first_state_flags(
+        subs.where(F.col("user_id").isNotNull() & F.col("date_week").isNotNull()),
+        {"Active": "weeks_active", "Churn": "weeks_churned"})
     return firsts.groupBy("user_id").agg(
-        F.count_if(F.col("active")).alias("weeks_active"), F.count_if(F.col("churned")).alias("weeks_churned"))
+        F.count_if(F.col("weeks_active")).alias("weeks_active"),
+        F.count_if(F.col("weeks_churned")).alias("weeks_churned"))
 
 
 def subscriber_rollup(subs: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:

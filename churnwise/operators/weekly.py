@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from churnwise.config import DEFAULT_CONFIG, ChurnConfig
 from churnwise.functions.exprs import rnd, safe_ratio
 from churnwise.operators.funnel import funnel_rows
-from churnwise.operators.lifecycle import event_rows, state_weeks
+from churnwise.operators.lifecycle import event_rows, first_state_flags, state_weeks
 
 WEEKLY_MEANS = {
     "engaged_time_per_user": "engaged_time_avg",
@@ -25,9 +25,8 @@ WEEKLY_MEANS = {
 
 def weekly_status(subs: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
     """Deduplicated state rows per week and status (null statuses are not counted)."""
-    st = state_weeks(subs).where(F.col("date_week").isNotNull() & F.col("subscription_status").isNotNull())
-    return st.groupBy("date_week").agg(
-        *[F.count_if(F.col("subscription_status") == s).alias(name) for s, name in cfg.statuses.items()])
+    firsts = first_state_flags(subs.where(F.col("date_week").isNotNull()), cfg.statuses)
+    return firsts.groupBy("date_week").agg(*[F.count_if(F.col(name)).alias(name) for name in cfg.statuses.values()])
 
 
 def weekly_events(subs: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -22,6 +22,7 @@ from churnwise.operators import reports as rep_ops
 from churnwise.operators import sequences as seq_ops
 from churnwise.operators import survival as surv_ops
 from churnwise.operators.promotions import first_promo, promo_code_catalog as _promo_catalog, with_promo_family
+from churnwise.operators.quantiles import checkpointed
 from churnwise.sources.exports import strip_prefixes
 from churnwise.sources.exports import load_exports
 
@@ -67,7 +68,8 @@ def user_lookback(spark: SparkSession, base: str) -> DataFrame:
 
 def user_engagement(spark: SparkSession, base: str) -> DataFrame:
     ex = load_exports(spark, base)
-    table = user_plans.user_engagement_table(ex)
+    # Written once: the tier edges and the tiered rows both read this table.
+    table = checkpointed(user_plans.user_engagement_table(ex))
     feats = table.where(F.col("engaged_time_avg").isNotNull())
     tiered = eng_ops.assign_tiers(table, eng_ops.tier_edges(feats))
     return tiered.select("user_id", "engaged_time_avg", "pageviews_avg", "quality_read_avg",
