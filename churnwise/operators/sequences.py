@@ -76,15 +76,23 @@ def stationary_distribution(matrix: dict[str, dict[str, float]]) -> dict[str, fl
     return {s: float(v) for s, v in zip(states, pi)}
 
 
+# Largest transition table gathered to solve for the steady state (100 statuses).
+MAX_STATUS_PAIRS = 10_000
+
+
 def steady_state_status(subs: DataFrame) -> DataFrame:
     """Long-run share of weeks per status implied by the transition shares.
 
     The transition table has one row per status pair, so only that k x k
-    summary reaches the driver, where the k-state linear system is solved.
+    summary reaches the driver, where the k-state linear system is solved. A
+    status column holding free text instead of a small vocabulary is refused
+    rather than gathered.
     """
     spark = subs.sparkSession
     pairs = status_transitions(subs).groupBy("from_status", "to_status").agg(F.count("*").alias("n"))
-    rows = pairs.collect()
+    rows = pairs.take(MAX_STATUS_PAIRS + 1)
+    if len(rows) > MAX_STATUS_PAIRS:
+        raise ValueError(f"more than {MAX_STATUS_PAIRS} status pairs; the status column is not a vocabulary")
     totals: dict[str, int] = {}
     for r in rows:
         totals[r["from_status"]] = totals.get(r["from_status"], 0) + r["n"]
