@@ -82,10 +82,11 @@ def _subscriber_rows(subs: DataFrame) -> DataFrame:
 
 
 def subscriber_user_weeks(subs: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
-    """First aggregation level: one row per (user_id, date_week) of non-null users.
+    """One row per (user_id, date_week) of non-null users: that week's status and events.
 
-    Each first/last value keeps the export position it came from so the per-user
-    level can order across weeks.
+    Each first/last value keeps the export position it came from, so callers
+    can still order across weeks; the per-(user, week) panel reads the first
+    state status, the event rows and the churn events from it.
     """
     seq = F.col("row_seq")
     action, detail = F.col("action"), F.col("action_detail")
