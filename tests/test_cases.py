@@ -196,3 +196,40 @@ def test_reason_form():
     assert reason_form_text("Too\texpensive\n") == "too expensive"
     assert reason_form_text("ＴＯＯ expensive") == "too expensive"
     assert reason_form_text(" . ") == ""
+
+
+def test_negative_tenure_and_event_only_users(spark):
+    from churnwise.operators import reports as rep
+
+    df = subs(spark, [
+        # Start at noon, churn week at midnight of the same date: -1 day, so it counts.
+        (1, W1, "Active", "Core", "2024-01-01 12:00:00", None, None),
+        (1, W1, None, None, None, "Churn", "Active Churn"),
+        # Churn a week after the start: not negative.
+        (2, W1, "Active", "Core", "2023-12-25", None, None),
+        (2, W1, None, None, None, "Churn", "Passive Churn"),
+        # Only events, twice the same row: no dated state row.
+        (3, W2, None, None, None, "New", None),
+        (3, W2, None, None, None, "New", None),
+        # A state row without a week does not count as a dated snapshot.
+        (4, None, "Active", "Core", None, None, None),
+        (4, W5, None, None, None, "Renew", None),
+    ])
+    users = life.with_tenure(life.subscriber_rollup(df))
+    neg = rep.negative_tenure_users(users).collect()
+    assert [(r.user_id, r.churn_week, r.tenure_days_at_churn) for r in neg] == [(1, W1, -1)]
+    bare = sorted((r.user_id, r.event_rows, r.first_week_seen, r.last_week_seen)
+                  for r in rep.users_without_state(users).collect())
+    assert bare == [(3, 2, W2, W2), (4, 1, W5, W5)]
+
+
+def test_week_status_counts_use_first_state_row(spark):
+    df = subs(spark, [
+        (1, W1, "Active", "Core", None, None, None),
+        (1, W1, "Churn", "Core", None, None, None),
+        (1, W2, "Churn", "Core", None, None, None),
+        (1, W5, None, "Core", None, None, None),
+        (1, None, "Active", "Core", None, None, None),
+    ])
+    r = life.subscriber_rollup(df).collect()[0]
+    assert (r.weeks_active, r.weeks_churned) == (1, 1)
