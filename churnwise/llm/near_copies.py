@@ -36,6 +36,8 @@ from churnwise.operators.quantiles import checkpointed
 WORDS = 5
 #: Documents of one group that a task searches together, and sets whose ids may be sent to every task.
 BLOCK, BROADCAST = 4096, 1_000_000
+#: Documents whose shingles a worker holds at a time.
+ROWS = 256
 #: Share of its shingles by which a set's sample exceeds the least one that could prove anything.
 SURPLUS = 4
 
@@ -61,7 +63,7 @@ def _shingled(docs: DataFrame, part: str) -> DataFrame:
 
     @F.pandas_udf("n long, set binary, codes array<long>")
     def shingle(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+        for texts in (batch[i : i + ROWS] for batch in batches for i in range(0, len(batch), ROWS)):
             rows = []
             for codes in map(shingles, texts):
                 n = len(codes)
