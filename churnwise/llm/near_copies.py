@@ -131,21 +131,25 @@ def _search_block(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": ids, "b": ids[search.group]})
 
 
-def _can_link(docs: DataFrame) -> DataFrame:
-    """`id` of the first document of every distinct set that may reach the overlap it needs with another one."""
-    sets = _shingled(docs, "sample").where("n > 0").groupBy("set").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), F.first("codes").alias("codes"))
+def _small(rows: DataFrame) -> DataFrame:
+    """`rows`, to be sent to every task if there are few; a join with more is left to shuffle."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST else rows
+
+
+def _can_link(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """`id` of the documents, but for `copies` of equal sets, that may reach the overlap they need with another one."""
+    sets = _shingled(docs, "sample").where("n > 0").join(_small(copies), ["id", "set"], "left_anti")
     needed = F.size("codes") - (F.col("n") - F.expr(LEAST_OVERLAP))
     held = sets.select("id", needed.alias("needed"), F.explode("codes").alias("code"))
     shared = held.withColumn("holders", F.count("*").over(Window.partitionBy("code"))).where("holders > 1")
-    return shared.groupBy("id", "needed").count().where("count >= needed").select("id")
+    return shared.groupBy("id", "needed").count().where("count >= needed").select("id").distinct()
 
 
 def _groups(sets: DataFrame) -> DataFrame:
     """`id` and `component`: documents joined through the rarest shingles that a link cannot do without."""
     held = sets.select("id", "n", F.explode("codes").alias("code"))
     shared = held.withColumn("holders", F.count("*").over(Window.partitionBy("code"))).where("holders > 1")
-    rare = shared.groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("holders", "code"))).alias("codes"))
+    rare = shared.groupBy("id", "n").agg(F.sort_array(F.collect_set(F.struct("holders", "code"))).alias("codes"))
     spare = F.size("codes") - F.expr(LEAST_OVERLAP).cast("int") + 1
     rare = rare.where(spare > 0).select("id", F.explode(F.slice("codes", F.lit(1), spare)).alias("c")).select("id", "c.code")
     rare = checkpointed(rare)
@@ -163,9 +167,9 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     digests = checkpointed(_shingled(docs, "none").drop("codes"))
     firsts = digests.where("n > 0").groupBy("set").agg(F.min("id").alias("first"))
 
-    may = checkpointed(_can_link(docs))
-    few = may.count() <= BROADCAST
-    sets = checkpointed(_shingled(docs.join(F.broadcast(may) if few else may, "id", "left_semi"), "all").dropDuplicates(["id", "set"]))
+    copies = digests.join(firsts, "set").where("id <> first").select("id", "set").distinct()
+    may = checkpointed(_can_link(docs, copies))
+    sets = checkpointed(_shingled(docs.join(_small(may), "id", "left_semi"), "all").drop("set"))
     groups = _groups(sets)
     groups = groups.unionByName(groups.select(F.col("component").alias("id"), "component").distinct())
 
