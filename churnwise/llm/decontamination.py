@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm.tables import read
+from churnwise.llm.tables import evaluated_once, read
 
 #: Words are runs of ASCII letters and digits and of anything beyond ASCII.
 ORIGINAL_WORD = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
@@ -81,6 +81,7 @@ class ItemScanner:
 def _scan_block(spark: SparkSession, items: list[tuple[str | None, str | None]], window: int):
     shared = spark.sparkContext.broadcast(items)
 
+    @evaluated_once
     @F.pandas_udf(HITS)
     def scan(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         scanner = ItemScanner(shared.value, window)
@@ -126,6 +127,7 @@ def hit_passages(text: str, hit_words: list[int]) -> list[tuple[int, int]]:
 def without_passages(docs: DataFrame, text: str = "text") -> DataFrame:
     """`docs` of `find_benchmark_items` with the passages that hold benchmark items cut from their texts."""
 
+    @evaluated_once
     @F.pandas_udf("string")
     def cut(texts: pd.Series, hits: pd.Series) -> pd.Series:
         out = []

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.html_blocks import Block, leaf_blocks
-from churnwise.llm.tables import read
+from churnwise.llm.tables import evaluated_once, read
 
 NAME_PART = re.compile(r"[a-z]+")
 #: Elements that hold the article, and those that are never part of one.
@@ -217,6 +217,7 @@ def with_main_text(pages: DataFrame, tagger: BlockTagger, html_column: str = "ht
     """
     shared = pages.sparkSession.sparkContext.broadcast((tagger.weights, tagger.moves))
 
+    @evaluated_once
     @F.pandas_udf("string")
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = BlockTagger()

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm.tables import read, remainder
+from churnwise.llm.tables import evaluated_once, read, remainder
 
 UNKNOWN = "und"
 PIECE = 4096
@@ -83,6 +83,7 @@ def with_language(docs: DataFrame, samples: dict[str, bytes], text: str = "text"
     """
     shared = docs.sparkSession.sparkContext.broadcast(samples)
 
+    @evaluated_once
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = CompressionClassifier(shared.value)

@@ -92,6 +92,13 @@ def _branch_values(pairs: tuple[np.ndarray, np.ndarray]) -> Callable[[pd.DataFra
     return values
 
 
+def _sorted_table(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in order and their values, from a table of bounded size; it travels as Arrow columns, not as rows."""
+    keys, values = (column.to_numpy() for column in rows.toArrow().columns)
+    order = np.argsort(keys)
+    return keys[order], values[order]
+
+
 def _frequent(values: DataFrame, kind: int) -> tuple[int, np.ndarray, np.ndarray]:
     """The least number of occurrences that at most `FREQUENT` keys have, a power of two, and those keys with values."""
     own = values.where(F.col("kind") == kind)
@@ -102,8 +109,7 @@ def _frequent(values: DataFrame, kind: int) -> tuple[int, np.ndarray, np.ndarray
         if total > FREQUENT:
             break
         least = row["power"]
-    table = own.where(F.col("seen") >= F.lit(2**least)).select("key", "value").toPandas().sort_values("key")
-    return 2**least, table["key"].to_numpy(np.int64), table["value"].to_numpy(np.float64)
+    return 2**least, *_sorted_table(own.where(F.col("seen") >= F.lit(2**least)).select("key", "value"))
 
 
 def _score(shared, unseen: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -161,11 +167,11 @@ def scored_documents(docs: DataFrame, training: str, doc_id: str = "doc_id", tex
 
     trie = counts.where(F.col("kind") == GRAM)
     symbols = F.lit((1 << 2 * ppm.BITS) - 1)
-    pairs = (trie.where("training > 0").groupBy(F.col("key").bitwiseAND(symbols).alias("key")).agg(F.sum("training").alias("n"))
-             .toPandas().sort_values("key"))  # at most the square of the alphabet
+    pairs = _sorted_table(trie.where("training > 0").groupBy(F.col("key").bitwiseAND(symbols).alias("key"))
+                          .agg(F.sum("training").alias("n")))  # at most the square of the alphabet
     branch = F.pmod(F.xxhash64(F.shiftright("key", ppm.BITS).bitwiseAND(symbols)), F.lit(1021))
     grams = trie.groupBy(branch.alias("branch")).applyInPandas(
-        _branch_values((pairs["key"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64))), "kind int, key long, value double, seen long")
+        _branch_values(pairs), "kind int, key long, value double, seen long")
     values = checkpointed(words.unionByName(grams))
 
     least, frequent = {}, {}

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.llm.components import components
-from churnwise.llm.tables import read, windows
+from churnwise.llm.tables import evaluated_once, read, windows
 from churnwise.operators.quantiles import checkpointed
 
 WORDS = 5
@@ -61,6 +61,7 @@ def shingles(text: str | None) -> np.ndarray:
 def _shingled(docs: DataFrame, part: str) -> DataFrame:
     """`id`, `n` (shingles), `set` (a digest of all of them) and `codes`: none, the sample by hash order, or all."""
 
+    @evaluated_once
     @F.pandas_udf("n long, set binary, codes array<long>")
     def shingle(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in (batch[i : i + ROWS] for batch in batches for i in range(0, len(batch), ROWS)):

@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm.tables import read, tokenizer_dir, windows, word_codes
+from churnwise.llm.tables import evaluated_once, read, tokenizer_dir, windows, word_codes
 from churnwise.operators.quantiles import checkpointed
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -69,6 +69,7 @@ def measured(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """`docs` with the columns `COUNTS`, `FERTILITY` and `base_failed` (under 10 words, or over 20 % of the words
     inside repeated five-word windows). Null and empty texts have 0 in all of them and fail."""
 
+    @evaluated_once
     @F.pandas_udf(", ".join([f"{c} long" for c in (*COUNTS, "n_tokens")] + [f"{c} double" for c in FERTILITY[1:]]))
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = Fertility(model_file)

@@ -26,7 +26,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm.tables import read, sha256, tokenizer_dir
+from churnwise.llm.tables import evaluated_once, read, sha256, tokenizer_dir
 
 SPACE = "▁"
 #: Units and pairs remembered by a worker before it starts anew.
@@ -149,6 +149,7 @@ def encode(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     Null and empty texts give begin and end alone. An existing column `ids` is replaced.
     """
 
+    @evaluated_once
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
         own = codec(model_file)
@@ -160,6 +161,7 @@ def encode(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
 def decode(encoded: DataFrame, model_file: str, ids: str = "ids") -> DataFrame:
     """`encoded` with a column `decoded`: the text of `ids`; null ids give an empty text."""
 
+    @evaluated_once
     @F.pandas_udf("string")
     def decoded(rows: pd.Series) -> pd.Series:
         own = codec(model_file)
@@ -172,6 +174,7 @@ def token_digests(docs: DataFrame, model_file: str, text: str = "text") -> DataF
     """`docs` with `n_tokens` and digests of the ids (little-endian, 32 bits each) and of the text decoded
     from them, without sending the ids themselves back from the workers."""
 
+    @evaluated_once
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = codec(model_file)

@@ -29,6 +29,14 @@ def remainder(column: str, divisor: int):
     return F.crc32(F.col(column).cast("string").cast("binary")) % F.lit(divisor)
 
 
+def evaluated_once(function):
+    """A column function that Spark computes once for each row.
+
+    Filters on the result of a deterministic function are moved below it, with a second call of their own.
+    """
+    return function.asNondeterministic()
+
+
 def word_codes(words: list[bytes]) -> np.ndarray:
     """A 64-bit code per word, equal for equal words within one Python process."""
     return np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
