@@ -76,23 +76,15 @@ def stationary_distribution(matrix: dict[str, dict[str, float]]) -> dict[str, fl
     return {s: float(v) for s, v in zip(states, pi)}
 
 
-# Largest transition table gathered to solve for the steady state (100 statuses).
-MAX_STATUS_PAIRS = 10_000
-
-
 def steady_state_status(subs: DataFrame) -> DataFrame:
     """Long-run share of weeks per status implied by the transition shares.
 
     The transition table has one row per status pair, so only that k x k
-    summary reaches the driver, where the k-state linear system is solved. A
-    status column holding free text instead of a small vocabulary is refused
-    rather than gathered.
+    summary reaches the driver, where the k-state linear system is solved.
     """
     spark = subs.sparkSession
     pairs = status_transitions(subs).groupBy("from_status", "to_status").agg(F.count("*").alias("n"))
-    rows = pairs.take(MAX_STATUS_PAIRS + 1)
-    if len(rows) > MAX_STATUS_PAIRS:
-        raise ValueError(f"more than {MAX_STATUS_PAIRS} status pairs; the status column is not a vocabulary")
+    rows = pairs.collect()
     totals: dict[str, int] = {}
     for r in rows:
         totals[r["from_status"]] = totals.get(r["from_status"], 0) + r["n"]
@@ -109,8 +101,9 @@ def active_week_streaks(engagement: DataFrame) -> DataFrame:
     weeks = (engagement.where(F.col("date_week").isNotNull() & (F.col("pageviews") > 0)
                               & F.col("user_id").isNotNull())
              .select("user_id", "date_week").distinct())
-    rn = F.row_number().over(Window.partitionBy("user_id").orderBy("date_week"))
-    runs = weeks.withColumn("island", F.date_sub("date_week", (rn * 7).cast("int")))
+    by_week = Window.partitionBy("user_id").orderBy("date_week")
+    starts = F.coalesce(F.datediff("date_week", F.lag("date_week").over(by_week)) != 7, F.lit(True))
+    runs = weeks.withColumn("starts", starts.cast("int")).withColumn("island", F.sum("starts").over(by_week))
     per_run = runs.groupBy("user_id", "island").agg(F.count("*").alias("n"), F.max("date_week").alias("last"))
     return per_run.groupBy("user_id").agg(
         F.sum("n").alias("active_weeks"), F.count("*").alias("streaks"), F.max("n").alias("longest_streak"),

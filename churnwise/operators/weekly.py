@@ -24,9 +24,38 @@ WEEKLY_MEANS = {
 
 
 def weekly_status(subs: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Deduplicated state rows per week and status (null statuses are not counted)."""
+    """Deduplicated state rows per week and status; a week whose kept statuses are all null has no row."""
     firsts = first_state_flags(subs.where(F.col("date_week").isNotNull()), cfg.statuses)
-    return firsts.groupBy("date_week").agg(*[F.count_if(F.col(name)).alias(name) for name in cfg.statuses.values()])
+    known = firsts.where(F.coalesce(*cfg.statuses.values()).isNotNull())
+    return known.groupBy("date_week").agg(*[F.count_if(F.col(name)).alias(name) for name in cfg.statuses.values()])
+
+
+def weekly_observed_values(subs: DataFrame, engagement: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """Rows per week for every status, action and churn type that occurs, declared or not, zero where a week has none.
+
+    The table of values is as small as the vocabulary, so pairing it with the weeks stays small.
+    """
+    dated = F.col("date_week").isNotNull()
+    events = event_rows(subs).where(dated)
+    kinds = [("status", state_weeks(subs).where(dated), "subscription_status"), ("action", events, "action"),
+             ("churn_type", events.where(F.col("action") == "Churn"), "action_detail")]
+    counts = None
+    for kind, rows, column in kinds:
+        part = (rows.where(F.col(column).isNotNull()).groupBy("date_week", F.col(column).alias("value"))
+                .agg(F.count("*").alias("n_rows")).withColumn("kind", F.lit(kind)))
+        counts = part if counts is None else counts.unionByName(part)
+    weeks = counts.select("date_week")
+    for rows in (engagement, funnel_rows(cancellations)):
+        weeks = weeks.unionByName(rows.where(dated).select("date_week"))
+    grid = weeks.distinct().join(counts.select("kind", "value").distinct())
+    return grid.join(counts, ["date_week", "kind", "value"], "left").select(
+        "date_week", "kind", "value", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
+
+
+def observed_values_by_column(observed: DataFrame) -> DataFrame:
+    """`weekly_observed_values` as one row per week with a column `<kind>: <value>` for each observed value."""
+    named = observed.withColumn("name", F.concat_ws(": ", "kind", "value"))
+    return named.groupBy("date_week").pivot("name").agg(F.sum("n_rows")).orderBy("date_week")
 
 
 def weekly_events(subs: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -90,6 +90,11 @@ def weekly_summary(spark: SparkSession, base: str) -> DataFrame:
     return wk_ops.weekly_summary(ex.subscriptions, ex.engagement, ex.cancellations)
 
 
+def weekly_observed_values(spark: SparkSession, base: str) -> DataFrame:
+    ex = load_exports(spark, base)
+    return wk_ops.weekly_observed_values(ex.subscriptions, ex.engagement, ex.cancellations)
+
+
 def funnel_summary(spark: SparkSession, base: str) -> DataFrame:
     return fun_ops.funnel_summary(load_exports(spark, base).cancellations)
 

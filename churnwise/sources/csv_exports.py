@@ -42,17 +42,46 @@ def null_tokens_to_null(c, tokens=NULL_TOKENS):
 
 
 def read_csv_export(spark: SparkSession, path: str, name: str, multi_line: bool | None = None) -> DataFrame:
-    """Read one headed CSV export with its declared schema; returns plain column names."""
+    """Read one headed CSV export into its declared types; returns plain column names.
+
+    Columns are found by their header, in any order. A missing `row_seq` numbers the rows as read, other missing
+    columns are null. A week that is no date stops the read; other values that don't parse become null and are
+    counted by `unparsable_values`.
+    """
     schema = EXPORT_SCHEMAS[name]
-    as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    raw = read_csv_text(spark, path, name, multi_line)
+    typed = []
+    for f in schema.fields:
+        if f.name not in raw.columns:
+            missing = F.monotonically_increasing_id() if f.name == "row_seq" else F.lit(None)
+            typed.append(missing.cast(f.dataType).alias(f.name))
+            continue
+        text = null_tokens_to_null(f.name)
+        value = text.try_cast(f.dataType)
+        if f.name.endswith("date_week"):
+            value = F.when(text.isNotNull() & value.isNull(), F.raise_error(F.concat(
+                F.lit(f"{name}: not a week: "), text)).cast(f.dataType)).otherwise(value)
+        typed.append(value.alias(f.name))
+    return strip_prefixes(raw.select(*typed))
+
+
+def unparsable_values(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Per column of one CSV export: how many values are neither missing nor of the declared type."""
+    raw = read_csv_text(spark, path, name)
+    known = [f for f in EXPORT_SCHEMAS[name].fields if f.name in raw.columns]
+    bad = [F.count_if(null_tokens_to_null(f.name).isNotNull() & null_tokens_to_null(f.name).try_cast(f.dataType).isNull())
+           .alias(f.name) for f in known]
+    return raw.agg(*bad).unpivot([], [f.name for f in known], "column_name", "n_values")
+
+
+def read_csv_text(spark: SparkSession, path: str, name: str, multi_line: bool | None = None) -> DataFrame:
+    """One headed CSV export as text, with the columns that its header names."""
     multi = name in FREE_TEXT_EXPORTS if multi_line is None else multi_line
-    raw = (spark.read.schema(as_text)
+    return (spark.read
            .options(header="true", escape='"', quote='"', multiLine=str(multi).lower(),
                     ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
                     nullValue="\u0000", emptyValue="", mode="PERMISSIVE")
            .csv(path))
-    typed = raw.select(*[null_tokens_to_null(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
-    return strip_prefixes(typed)
 
 
 def expected_from_source(source: DataFrame, name: str) -> DataFrame:

@@ -13,13 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from churnwise.functions.exprs import rnd, safe_ratio
 from churnwise.operators.funnel import funnel_conversion
 from churnwise.sources.exports import EXPORT_SCHEMAS, clean_metrics, strip_prefixes
 from churnwise.streaming.upserts import current_rows, read_stream, run_to_end, start_upserts
-from churnwise.streaming.week_close import make_counter
 
 
 def _stream(spark, source_root, name, files_per_batch=1):
@@ -154,31 +152,39 @@ def user_churn_state_stream(spark: SparkSession, source_root: str, work_dir: str
 EVENT_COUNTS = T.StructType([
     T.StructField("date_week", T.DateType()), T.StructField("action", T.StringType()),
     T.StructField("events", T.LongType()), T.StructField("late_dropped", T.LongType()),
-    T.StructField("closed", T.BooleanType()),
+    T.StructField("newest_load", T.TimestampNTZType()),
 ])
 
 
-def weekly_events_watermarked(spark: SparkSession, source_root: str, work_dir: str,
-                              allowance_days: int = 35, watermark_delay: str = "1 hour") -> DataFrame:
+def close_weeks(counts: DataFrame, allowance_days: int = 35) -> DataFrame:
+    """`closed` tells whether a week's counts are final: rows that landed after its allowance have been seen."""
+    newest = counts.agg(F.max("newest_load").alias("newest"))
+    ends = F.col("date_week").cast("timestamp_ntz") + F.make_dt_interval(F.lit(allowance_days))
+    return counts.join(F.broadcast(newest)).select(
+        "date_week", "action", "events", "late_dropped", (ends < F.col("newest")).alias("closed"))
+
+
+def weekly_event_counts(spark: SparkSession, source_root: str, work_dir: str, allowance_days: int = 35,
+                        files_per_batch: int = 1) -> DataFrame:
     """Weekly event counts per action that close a week `allowance_days` after it starts.
 
-    A row is on time when it landed at most `allowance_days` after the week's
-    Monday; later rows are counted as late_dropped and never as events. The
-    watermark follows load time, so a week is closed (its counts final) once
-    rows that landed after its allowance have been seen.
+    A row is on time when it landed at most `allowance_days` after the week's Monday; later rows are counted as
+    late_dropped and never as events, so a closed week's events don't change, whatever order files arrive in.
+    The state is two counters per week and action, so no watermark has to drop rows to bound it.
     """
-    ev = _stream(spark, source_root, "churners").where(F.col("action").isNotNull() & F.col("date_week").isNotNull())
-    close = F.col("date_week").cast("timestamp_ntz") + F.make_dt_interval(F.lit(allowance_days))
-    rows = (ev.withColumn("loaded_ts", F.col("loaded_at").cast("timestamp"))
-            .withWatermark("loaded_ts", watermark_delay)
-            .select("date_week", "action", (F.col("loaded_at") <= close).alias("on_time"), "loaded_ts"))
-    counted = rows.groupBy("date_week", "action").applyInPandasWithState(
-        make_counter(allowance_days), EVENT_COUNTS, "on_time long, late long", "update",
-        GroupStateTimeout.EventTimeTimeout)
+    ev = _stream(spark, source_root, "churners", files_per_batch).where(
+        F.col("action").isNotNull() & F.col("date_week").isNotNull())
+    on_time = F.col("loaded_at") <= F.col("date_week").cast("timestamp_ntz") + F.make_dt_interval(F.lit(allowance_days))
+    counted = ev.groupBy("date_week", "action").agg(
+        F.count_if(on_time).alias("events"), F.count_if(~on_time).alias("late_dropped"), F.max("loaded_at").alias("newest_load"))
     table, ckpt = _paths(work_dir, "weekly_events_watermarked")
     run_to_end(start_upserts(counted, table, ckpt, "weekly_events_watermarked"))
-    state = current_rows(spark, table, ["date_week", "action"], EVENT_COUNTS)
-    return state.select("date_week", "action", "events", "late_dropped")
+    return close_weeks(current_rows(spark, table, ["date_week", "action"], EVENT_COUNTS), allowance_days)
+
+
+def weekly_events_watermarked(spark: SparkSession, source_root: str, work_dir: str) -> DataFrame:
+    """The counts of `weekly_event_counts` so far."""
+    return weekly_event_counts(spark, source_root, work_dir).drop("closed")
 
 
 # ---------------------------------------------------------------- retention alerts
