@@ -31,9 +31,9 @@ _END_OF_TEXT = xxhash.xxh3_64_intdigest(b"")
 
 
 def word_keys(text: bytes) -> np.ndarray:
-    """A stable 64-bit key for each lower-cased word, then one for the end of the text."""
+    """A stable key of 63 bits for each lower-cased word, then one for the end of the text."""
     keys = [*map(xxhash.xxh3_64_intdigest, text.lower().split()), _END_OF_TEXT]
-    return np.array(keys, np.uint64).view(np.int64)
+    return (np.array(keys, np.uint64) >> 1).view(np.int64)
 
 
 def _chunks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
@@ -51,16 +51,15 @@ def _chunks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words and grams, of training texts and of all, summed within the task."""
-    gathered: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {WORD: [], GRAM: []}
+    gathered: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {WORD: [], GRAM: []}
 
     def shrink(kind: int) -> int:
-        keys, known, seen = (np.concatenate(x) for x in zip(*gathered[kind]))
-        distinct, training = ppm.summed(keys, known)
-        gathered[kind] = [(distinct, training, ppm.summed(keys, seen)[1])]
-        return len(distinct)
+        gathered[kind] = [ppm.summed(*(np.concatenate(x) for x in zip(*gathered[kind])))]
+        return len(gathered[kind][0][0])
 
     def passed_on(kind: int) -> pa.RecordBatch:
-        keys, training, seen = gathered[kind].pop()
+        keys, counts = gathered[kind].pop()
+        training, seen = counts.T
         return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys), pa.array(training),
                                            pa.array(seen)], names=["kind", "key", "training", "seen"])
 
@@ -70,10 +69,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = [word_keys(t) for t in chunk]
             for kind, keys, sizes in ((WORD, np.concatenate(words), [len(w) for w in words]),
                                       (GRAM, ppm.grams(chunk), [len(t) + 1 for t in chunk])):
-                known = np.repeat(training[start : start + len(chunk)], sizes).astype(np.int64)
-                distinct, known = ppm.summed(keys, known)
-                seen = np.diff(np.r_[np.flatnonzero(np.diff(np.sort(keys), prepend=keys.min() - 1)), len(keys)])
-                gathered[kind].append((distinct, known, seen))
+                gathered[kind].append(ppm.counted(keys, np.repeat(training[start : start + len(chunk)], sizes)))
                 if len(gathered[kind]) >= 8 and shrink(kind) > GATHERED:
                     yield passed_on(kind)
     for kind in (WORD, GRAM):
@@ -117,6 +113,7 @@ def _score(shared, unseen: float) -> Callable[[Iterator[pa.RecordBatch]], Iterat
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = TaskContext.get().partitionId() << 33
+        tables = {kind: (ppm.Lookup(keys), value) for kind, (keys, value) in shared.value.items()}
         for batch in batches:
             ids = batch.column("id")
             for start, chunk in _chunks(batch.column("text").to_pylist()):
@@ -127,8 +124,8 @@ def _score(shared, unseen: float) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                 words = [word_keys(t) for t in chunk]
                 for kind, keys, sizes in ((WORD, np.concatenate(words), [len(w) for w in words]),
                                           (GRAM, ppm.grams(chunk), [len(t) + 1 for t in chunk])):
-                    table, value = shared.value[kind]
-                    at, known = ppm.found(table, keys)
+                    table, value = tables[kind]
+                    at, known = table.found(keys)
                     owner = np.repeat(np.arange(n), sizes)
                     own = np.where(known, value[at] if len(value) else 0.0, 0.0)
                     sums[kind] = np.bincount(owner, own, n)

@@ -20,25 +20,32 @@ def grams(texts: list[bytes], order: int = ORDER) -> np.ndarray:
     rows = []
     for text in texts:
         rows += [np.zeros(order, np.int64), _SYMBOLS[np.frombuffer(text, np.uint8)], [END]]
-    symbols = np.concatenate(rows).astype(np.int64)
+    symbols = np.concatenate(rows).astype(np.int64, copy=False)
     out = symbols.copy()
     for back in range(1, order + 1):
         out[back:] |= symbols[:-back] << (BITS * back)
-    sizes = np.array([len(t) + 1 for t in texts])
-    first = np.cumsum(sizes + order) - sizes
-    return out[np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+    return out[symbols > 0]
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order with the sums of their counts."""
+    """Distinct keys in order with the sums of their counts, which may have several columns."""
     if not len(keys):
         return keys, counts
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     return keys[starts], np.add.reduceat(counts[order], starts)
 
 
+def counted(keys: np.ndarray, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, none negative, in order; and in two columns how often each is marked and how often it occurs."""
+    both = np.sort(keys.astype(np.uint64) << 1 | marked.astype(np.uint64))  # sorting values is far cheaper than sorting places
+    distinct = both >> 1
+    starts = np.flatnonzero(np.r_[True, distinct[1:] != distinct[:-1]])
+    return distinct[starts].astype(np.int64), np.stack(
+        [np.add.reduceat((both & 1).astype(np.int64), starts), np.diff(np.r_[starts, len(keys)])], axis=1)
+
+
 def found(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where sorted `table` holds each key, and whether it does."""
     if not len(table):
@@ -47,6 +54,28 @@ def found(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, table[at] == keys
 
 
+class Lookup:
+    """Finds keys in a sorted table as `found` does, most of them at a slot that follows from the key alone."""
+
+    def __init__(self, table: np.ndarray):
+        self.table = table
+        self.shift = np.uint64(63 - len(table).bit_length() - 1)
+        self.slots = np.zeros(1 << 64 - int(self.shift), np.int32)
+        self.slots[self.slot(table)] = np.arange(len(table))
+
+    def slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+
+    def found(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(self.table):
+            return found(self.table, keys)
+        at = self.slots[self.slot(keys)]
+        known = self.table[at] == keys
+        rest = np.flatnonzero(~known)  # absent, or their slot went to another key
+        at[rest], known[rest] = found(self.table, keys[rest])
+        return at, known
+
+
 class Level:
     """The trie at one context length: counts of symbols in contexts, and sums over each context."""
 
@@ -78,8 +107,9 @@ def levels(keys: np.ndarray, counts: np.ndarray, pairs: tuple[np.ndarray, np.nda
 def log10_probabilities(trie: list[Level], wanted: np.ndarray) -> np.ndarray:
     """log10 of the probability of each gram's last symbol after those before it.
 
-    The longest context that was seen speaks first. A symbol new to it costs an escape, whose weight is the
-    number of distinct symbols there, and goes to the next shorter context without the symbols excluded so far.
+    The longest context that was seen speaks first. Each distinct symbol there gives half a count to the escape.
+    A symbol new to the context costs that escape and goes to the next shorter one, without the symbols excluded
+    so far.
     """
     value = np.zeros(len(wanted))
     open_, less, fewer = np.arange(len(wanted)), np.zeros(len(wanted), np.int64), np.zeros(len(wanted), np.int64)
@@ -90,9 +120,9 @@ def log10_probabilities(trie: list[Level], wanted: np.ndarray) -> np.ndarray:
             continue
         at, known = found(level.keys, keys)
         distinct = level.distinct[context] - fewer
-        weight = np.where(seen, level.total[context] - less + distinct, 0)
-        share = np.where(known, level.counts[at], distinct)
-        value[open_] += np.where(weight > 0, np.log10(np.maximum(share, 1) / np.maximum(weight, 1)), 0.0)
+        weight = np.where(seen, level.total[context] - less, 0)
+        share = np.where(known, level.counts[at] - 0.5, distinct / 2)
+        value[open_] += np.where(weight > 0, np.log10(np.maximum(share, 0.5) / np.maximum(weight, 1)), 0.0)
         less, fewer = np.where(seen, level.excluded[context], 0), np.where(seen, level.distinct[context], 0)
         open_, less, fewer = open_[~known], less[~known], fewer[~known]
     value[open_] -= np.log10(np.maximum(ALPHABET - fewer, 1))

@@ -166,7 +166,7 @@ def test_url_rules_equal_brute_force(spark):
 
 
 def test_byte_model_is_a_distribution_and_scores_add_up(spark, docs, texts):
-    train = [t.encode() for t in texts if t]
+    train = [(t or "").encode() for t in texts]
     keys = ppm.grams(train)
     pairs = ppm.summed(keys & ((1 << 2 * ppm.BITS) - 1), np.ones(len(keys), np.int64))
     trie = ppm.levels(keys, np.ones(len(keys), np.int64), pairs)
@@ -176,7 +176,8 @@ def test_byte_model_is_a_distribution_and_scores_add_up(spark, docs, texts):
     once = docs.dropDuplicates().withColumn("learn", F.lit(True))
     for r in scored_documents(once, "learn").collect():
         want = ppm.log10_probabilities(trie, ppm.grams([(texts[r["id"]] or "").encode()]))
-        assert r["n_known"] == r["n_tokens"] == len((texts[r["id"]] or "").encode().split()) + 1 and r["score"] < 0 and len(want)
+        assert r["n_known"] == r["n_tokens"] == len((texts[r["id"]] or "").encode().split()) + 1
+        assert r["score"] == pytest.approx(want.sum(), rel=1e-9)
 
 
 def test_main_text_on_held_out_layouts():
