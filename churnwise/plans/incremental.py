@@ -5,20 +5,21 @@ Rows of the subscription, metrics and funnel exports arrive in batches by
 that ends at boundary T:
 
 1. finds the users with a row loaded in (previous boundary, T],
-2. rebuilds only those users from the rows loaded up to T (the per-user
-   aggregates are filtered to them before grouping),
+2. rebuilds only those users from the rows loaded up to T (raw rows of other
+   users are filtered out before anything is grouped),
 3. replaces them in the stored table (anti-join plus union on user_id),
 4. re-derives the engagement tiers over all stored users, since a batch can
    move the quartile edges for users it does not touch.
 
-Each merged state is written to its own version folder named after T, with a
-`_COMPLETE` marker last, so rerunning a merged batch rewrites identical
-contents and readers only ever see complete versions.
+Each merged state is written to a new folder under the version named after T,
+with a `_COMPLETE` marker last. Readers take only marked folders, so a merge that
+was stopped is never seen, and merging a batch again returns what is stored.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from churnwise.config import DEFAULT_CONFIG, ChurnConfig
 from churnwise.operators.engagement import assign_tiers, tier_edges
+from churnwise.operators.quantiles import checkpointed
 from churnwise.plans.users import USER_LEVEL_COLUMNS, publish_user_level, user_features
 from churnwise.sources.exports import Exports
 
@@ -35,10 +37,14 @@ COMPLETE = "_COMPLETE"
 
 @dataclass
 class ExportsUpTo(Exports):
-    """The exports as they stood at `upto`: rows loaded at or before it (promotions whole)."""
+    """The exports as they stood at `upto`: rows loaded at or before it (promotions whole).
+
+    With `users` (distinct user_id) only the rows of those users are read.
+    """
 
     upto: _dt.datetime | None = None
     after: _dt.datetime | None = None
+    users: DataFrame | None = None
 
     def raw(self, name: str) -> DataFrame:
         df = super().raw(name)
@@ -47,6 +53,9 @@ class ExportsUpTo(Exports):
                 df = df.where(F.col("loaded_at") <= F.lit(self.upto).cast("timestamp_ntz"))
             if self.after is not None:
                 df = df.where(F.col("loaded_at") > F.lit(self.after).cast("timestamp_ntz"))
+        if self.users is not None:
+            user = next(c for c in df.columns if c.endswith("user_id"))
+            df = df.join(self.users.withColumnRenamed("user_id", user), user, "left_semi")
         return df
 
 
@@ -64,8 +73,18 @@ def version_path(store: str, t: _dt.datetime) -> str:
     return f"{store.rstrip('/')}/v={_version(t)}"
 
 
+def stored_version(spark: SparkSession, store: str, t: _dt.datetime) -> DataFrame | None:
+    """The stored table as merged up to `t`, or None if no merge up to there was completed."""
+    fs, markers = _fs(spark, f"{version_path(store, t)}/*/{COMPLETE}")
+    done = sorted(s.getPath().getParent().toString() for s in fs.globStatus(markers) or [])
+    return spark.read.parquet(done[0]) if done else None
+
+
 def read_version(spark: SparkSession, store: str, t: _dt.datetime) -> DataFrame:
-    return spark.read.parquet(version_path(store, t))
+    stored = stored_version(spark, store, t)
+    if stored is None:
+        raise FileNotFoundError(f"no complete version for {t} under {store}")
+    return stored
 
 
 def touched_users(spark: SparkSession, base: str, after: _dt.datetime | None, upto: _dt.datetime) -> DataFrame:
@@ -81,22 +100,26 @@ def touched_users(spark: SparkSession, base: str, after: _dt.datetime | None, up
 
 def merge_batch(spark: SparkSession, base: str, store: str, upto: _dt.datetime,
                 previous: _dt.datetime | None = None, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Merge the batch (previous, upto] into the stored table; returns the new version."""
-    touched = touched_users(spark, base, previous, upto)
-    rebuilt = publish_user_level(user_features(ExportsUpTo(spark, base, upto=upto), cfg, tiers=False)).join(
-        touched, "user_id", "left_semi")
-    if previous is None:
-        merged = rebuilt
-    else:
+    """Merge the batch (previous, upto] into the stored table; returns the new version.
+
+    A batch that was merged before is left as it is stored.
+    """
+    stored = stored_version(spark, store, upto)
+    if stored is not None:
+        return stored
+    touched = checkpointed(touched_users(spark, base, previous, upto))
+    merged = publish_user_level(user_features(ExportsUpTo(spark, base, upto=upto, users=touched), cfg, tiers=False))
+    if previous is not None:
         kept = read_version(spark, store, previous).drop("engagement_tier").join(touched, "user_id", "left_anti")
-        merged = kept.unionByName(rebuilt)
+        merged = kept.unionByName(merged)
+    merged = checkpointed(merged)  # read for the tier edges and again for the tiers
     tiered = assign_tiers(merged, tier_edges(merged, cfg=cfg), cfg=cfg).select(
         *[F.col(f"`{c}`") for c in USER_LEVEL_COLUMNS])
-    path = version_path(store, upto)
-    tiered.write.mode("overwrite").parquet(path)
+    path = f"{version_path(store, upto)}/{uuid.uuid4().hex}"
+    tiered.write.parquet(path)
     fs, marker = _fs(spark, f"{path}/{COMPLETE}")
-    fs.create(marker, True).close()
-    return spark.read.parquet(path)
+    fs.create(marker, False).close()
+    return read_version(spark, store, upto)
 
 
 def batch_boundaries(spark: SparkSession, base: str, batches: int) -> list[_dt.datetime]:

@@ -2,7 +2,8 @@
 
 Each run writes into a fresh folder `<root>/runs/<run_id>/`, one sub-folder per
 output (headed CSV part files, as the spreadsheet users expect), plus the
-validation report. A `_COMPLETE` marker is written last; readers take the
+validation report, the quarantined rows and, under `_inputs`, the exports as the
+run read them: each is scanned once, and every output is built from that copy. A `_COMPLETE` marker is written last; readers take the
 newest run that has one, so a stopped run is never visible and readers never
 see a mix of two runs. Reruns on the same inputs publish identical contents.
 """
@@ -23,6 +24,7 @@ from churnwise.plans import users as user_plans
 from churnwise.sources.csv_exports import read_published_csv, write_csv
 from churnwise.sources.exports import load_exports, strip_prefixes
 
+INPUTS = ("churners", "metrics", "cancel_funnel", "promo_codes")
 OUTPUTS = ("user_level", "weekly_summary", "funnel_summary", "cancel_reasons_clean", "qa_scorecard",
            "churn_by_promo_family", "tenure_distribution")
 COMPLETE_MARKER = "_COMPLETE"
@@ -76,11 +78,15 @@ def publish_all(spark: SparkSession, base: str, root: str | None = None) -> Data
     root = (root or default_output_root(spark)).rstrip("/")
     run_id = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
     run_dir = f"{root}/runs/{run_id}"
-    ex = load_exports(spark, base)
+    delivered = load_exports(spark, base)
+    for name in INPUTS:
+        delivered.raw(name).write.parquet(f"{run_dir}/_inputs/{name}.parquet")
+    ex = load_exports(spark, f"{run_dir}/_inputs")
 
     validation = qa_ops.export_validation(ex.subscriptions, strip_prefixes(ex.raw("metrics")), ex.cancellations,
                                           ex.promos)
     write_csv(validation, f"{run_dir}/_validation")
+    write_csv(qa_ops.quarantined_rows(ex.subscriptions, ex.cancellations), f"{run_dir}/quarantined_rows")
 
     features = user_plans.user_features(ex)
     write_csv(user_plans.publish_user_level(features), f"{run_dir}/user_level")

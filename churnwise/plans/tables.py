@@ -374,7 +374,7 @@ def engagement_kmeans_segments(spark: SparkSession, base: str) -> DataFrame:
 
 def churn_propensity_scores(spark: SparkSession, base: str) -> DataFrame:
     """Churn risk of each active subscriber from a logistic model trained on observed churn."""
-    return model_ops.churn_propensity_scores(user_plans.user_features(load_exports(spark, base), tiers=False))
+    return model_ops.churn_propensity_scores(user_plans.features_before_reference(load_exports(spark, base)))
 
 
 def reason_theme_classifier(spark: SparkSession, base: str) -> DataFrame:

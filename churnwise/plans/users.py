@@ -91,6 +91,25 @@ def user_features(ex: Exports, cfg: ChurnConfig = DEFAULT_CONFIG, tiers: bool =
     return assign_tiers(materialized, tier_edges(materialized, cfg=cfg), cfg=cfg)
 
 
+def features_before_reference(ex: Exports, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per spine user: is_churned, ref_week and what was known before that week.
+
+    Every feature comes from rows of earlier weeks, so nothing that follows a churn can give it away.
+    Promotion codes carry no date and count whole. Users without earlier rows keep their row with nulls.
+    """
+    users = checkpointed(lifecycle_users(ex, cfg).select("user_id", "is_churned", "ref_week"))
+
+    def earlier(rows: DataFrame) -> DataFrame:
+        known = rows.join(users.select("user_id", "ref_week"), "user_id")
+        return known.where(F.col("date_week") < F.col("ref_week")).drop("ref_week")
+
+    joined = users
+    for part in (subscriber_rollup(earlier(ex.subscriptions), cfg), first_promo(ex.promos).drop("_has_row"),
+                 user_funnel_stats(earlier(ex.cancellations)), engagement_features(earlier(ex.engagement), users, cfg)):
+        joined = joined.join(part, "user_id", "left")
+    return with_funnel_flags(with_promo_family(joined, cfg))
+
+
 def publish_user_level(features: DataFrame) -> DataFrame:
     """Project the published columns in order, ISO-format the dates."""
     present = [c for c in USER_LEVEL_COLUMNS if c in features.columns]

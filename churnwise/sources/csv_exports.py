@@ -26,7 +26,7 @@ CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "emptyValue": "",
+    "emptyValue": '""',
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -127,7 +127,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_published_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table written by `write_csv` back as text columns."""
-    return (spark.read.options(header="true", escape='"', quote='"', multiLine="true",
+    """Read a table written by `write_csv` back as text columns: nothing between commas is null, `""` is empty text."""
+    return (spark.read.options(header="true", escape='"', quote='"', multiLine="true", nullValue="\0null",
                                ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
             .csv(path))

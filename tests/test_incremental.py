@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 
-from churnwise.plans.incremental import ExportsUpTo, batch_boundaries, merge_batch, read_version
+import pytest
+
+from churnwise.plans.incremental import ExportsUpTo, batch_boundaries, merge_batch, read_version, version_path
 from churnwise.plans.users import publish_user_level, user_features
 
 
@@ -33,3 +35,13 @@ def test_rerunning_a_merged_batch_changes_nothing(spark, sf0001):
     again = merge_batch(spark, sf0001, store, b2, b1)
     assert _same(again, first)
     assert read_version(spark, store, b2).count() == first.count()
+
+
+def test_a_merge_that_was_stopped_is_not_read(spark, sf0001):
+    store = tempfile.mkdtemp(prefix="store-")
+    b1 = batch_boundaries(spark, sf0001, 2)[0]
+    spark.range(3).write.parquet(f"{version_path(store, b1)}/stopped")
+    with pytest.raises(FileNotFoundError):
+        read_version(spark, store, b1)
+    merged = merge_batch(spark, sf0001, store, b1)
+    assert "is_churned" in merged.columns and _same(read_version(spark, store, b1), merged)

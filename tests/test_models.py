@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from churnwise.operators import models
 from churnwise.operators.funnel import latest_themes
 from churnwise.plans import tables
+from churnwise.plans import users as users_plan
 from churnwise.sources.exports import load_exports
 
 
@@ -104,6 +106,22 @@ def test_propensity_scores_active_only_with_deciles(spark):
     assert ordered[0].risk_decile == 1 and ordered[-1].risk_decile == 10
 
 
+def test_rows_after_a_churn_change_no_feature(spark, sf0001):
+    ex = load_exports(spark, sf0001)
+    before = users_plan.features_before_reference(ex)
+    churned = before.where("is_churned").select("user_id", "ref_week")
+
+    def with_later_rows(rows):
+        later = rows.join(churned, "user_id").withColumn("date_week", F.date_add("ref_week", 7))
+        return rows.unionByName(later.select(rows.columns))
+
+    more = SimpleNamespace(subscriptions=with_later_rows(ex.subscriptions), engagement=with_later_rows(ex.engagement),
+                           cancellations=with_later_rows(ex.cancellations), promos=ex.promos)
+    want = {r.user_id: r for r in models.propensity_features(before).collect()}
+    got = {r.user_id: r for r in models.propensity_features(users_plan.features_before_reference(more)).collect()}
+    assert got == want and churned.count() > 0
+
+
 def test_auc_matches_pair_count(spark):
     # Brute force: share of (positive, negative) pairs ordered correctly, ties half.
     rng = random.Random(2)
