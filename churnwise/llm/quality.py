@@ -3,8 +3,9 @@
 A public vocabulary fits well-formed text of a language in a narrow way: so many
 characters per token, hardly any bytes outside the vocabulary, and tokens that
 vary. Markup, symbol noise, wrong encodings and endless repetition leave that band.
-The bands are measured per language over all documents that pass the plain word
-rules, as the median and a spread taken from the quartiles.
+The bands are measured per language over the different texts that pass the plain word
+rules, as the median and a spread taken from the quartiles. Copies count once: many of
+one text would otherwise narrow the band to that text.
 """
 
 from __future__ import annotations
@@ -66,8 +67,8 @@ class Fertility:
 
 
 def measured(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
-    """`docs` with the columns `COUNTS`, `FERTILITY` and `base_failed` (under 10 words, or over 20 % of the words
-    inside repeated five-word windows). Null and empty texts have 0 in all of them and fail."""
+    """`docs` with the columns `COUNTS`, `FERTILITY`, `text_hash` and `base_failed` (under 10 words, or over 20 % of the
+    words inside repeated five-word windows). Null and empty texts have 0 in all counts and measures and fail."""
 
     @evaluated_once
     @F.pandas_udf(", ".join([f"{c} long" for c in (*COUNTS, "n_tokens")] + [f"{c} double" for c in FERTILITY[1:]]))
@@ -76,19 +77,22 @@ def measured(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
         for texts in batches:
             yield pd.DataFrame([word_counts(t) + own.measures(t) for t in texts], columns=[*COUNTS, *FERTILITY])
 
-    new = {*COUNTS, *FERTILITY, "base_failed"}
+    new = {*COUNTS, *FERTILITY, "text_hash", "base_failed"}
     kept = [c for c in docs.columns if c not in new]
-    found = docs.select(*kept, measure(text).alias("_measures")).select(*kept, "_measures.*")
+    found = docs.select(*kept, F.xxhash64(text).alias("text_hash"), measure(text).alias("_measures"))
+    found = found.select(*kept, "text_hash", "_measures.*")
     return found.withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
 
 
 def fertility_bands(found: DataFrame, group: str = "lang") -> DataFrame:
-    """One row per language: median and spread of each measure over the documents that pass the word rules."""
+    """One row per language: median and spread of each measure over the different texts that pass the word rules."""
     aggregates = []
     for c in FERTILITY[1:]:
         quartiles = F.percentile_approx(c, [0.25, 0.5, 0.75], 2000)
         aggregates += [quartiles[1].alias(f"{c}_median"), ((quartiles[2] - quartiles[0]) / 1.349).alias(f"{c}_spread")]
-    return found.where(~F.col("base_failed")).groupBy(F.col(group).alias("_group")).agg(*aggregates)
+    texts = found.where(~F.col("base_failed")).groupBy(F.col(group).alias("_group"), "text_hash").agg(
+        *[F.first(c).alias(c) for c in FERTILITY[1:]])
+    return texts.groupBy("_group").agg(*aggregates)
 
 
 def judged(found: DataFrame, group: str = "lang") -> DataFrame:
@@ -99,7 +103,7 @@ def judged(found: DataFrame, group: str = "lang") -> DataFrame:
     widen = F.sqrt(F.greatest(F.lit(1.0), TYPICAL_TOKENS / F.greatest(F.col("n_tokens"), F.lit(1))))
 
     def away(c: str):
-        return F.greatest(SPREADS * F.col(f"{c}_spread") * widen, LEAST * F.col(f"{c}_median"))
+        return F.greatest(SPREADS * F.col(f"{c}_spread"), LEAST * F.col(f"{c}_median")) * widen
 
     inside = (F.abs(F.col("chars_per_token") - F.col("chars_per_token_median")) <= away("chars_per_token"))
     inside &= F.col("byte_share") <= F.col("byte_share_median") + F.greatest(away("byte_share"), F.lit(0.1))

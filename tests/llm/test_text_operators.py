@@ -112,6 +112,18 @@ def test_quality_rejects_noise_and_keeps_prose(spark):
     assert not any(got[i] for i in (100, 101, 102)) and sum(got.values()) >= 58
 
 
+def test_copies_of_a_text_do_not_narrow_the_bands(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice(few) for _ in range(n)) for n in (40, 150) * 20 for few in [rng.sample(WORDS, 9)]]
+    schema = "doc_id long, text string, lang string"
+    rows = [(i, t, "en") for i, t in enumerate(texts)]
+    copies = [(100 + i, texts[0], "en") for i in range(300)]
+    alone, copied = ({r["doc_id"]: r["kept"] for r in judged(measured(spark.createDataFrame(docs, schema), MODEL)).collect()}
+                     for docs in (rows, rows + copies))
+    assert sum(alone.values()) >= 38
+    assert {i: copied[i] for i in alone} == alone
+
+
 def test_benchmark_passages_are_found_and_cut(spark):
     item = "Who built the Old stone bridge, over the river in spring?"
     docs = spark.createDataFrame([(1, f"Before. {item.upper()} After"), (2, "nothing here"), (3, None), (4, "(Two words)")], "doc_id long, text string")
