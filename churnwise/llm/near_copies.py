@@ -38,7 +38,8 @@ WORDS = 5
 BLOCK, BROADCAST = 4096, 1_000_000
 #: Documents whose shingles a worker holds at a time.
 ROWS = 256
-#: Share of its shingles by which a set's sample exceeds the least one that could prove anything.
+#: Share of its shingles, rounded up, by which a set's sample exceeds the least one that could prove anything.
+#: Rounded down, a set of three would show one shingle, where a set of four that links to it looks for two.
 SURPLUS = 4
 
 
@@ -68,7 +69,7 @@ def _shingled(docs: DataFrame, part: str) -> DataFrame:
             rows = []
             for codes in map(shingles, texts):
                 n = len(codes)
-                size = {"none": 0, "sample": n - least_overlap(n) + 1 + n // SURPLUS, "all": n}[part]
+                size = {"none": 0, "sample": n - least_overlap(n) + 1 - (-n // SURPLUS), "all": n}[part]
                 rows.append((n, xxhash.xxh3_128_digest(codes.tobytes()), codes[:size]))
             yield pd.DataFrame(rows, columns=["n", "set", "codes"])
 

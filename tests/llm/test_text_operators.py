@@ -36,7 +36,8 @@ def texts() -> list[str | None]:
     rng = random.Random(4)
     base = [prose(rng, n) for n in (3, 5, 9, 40, 120, 400)]
     near = [" ".join(w if rng.random() > p else "changed" for w in base[5].split()) for p in (0.002, 0.01, 0.03, 0.08, 0.3) * 4]
-    return [None, "", "  \n ", *base, *base[:5], *near, base[4] + " more", "\x00 é漢 \U0001f600", "same " * 300]
+    return [None, "", "  \n ", *base, *base[:5], *near, base[4] + " more", "\x00 é漢 \U0001f600", "same " * 300,
+            "seven words that no other text has", "seven words that no other text has got"]
 
 
 @pytest.fixture
