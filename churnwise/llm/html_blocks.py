@@ -12,9 +12,13 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a new one of the same kind closes.
 SIBLINGS = frozenset("p li dt dd tr td th option".split())
+#: Attributes up to the end of a tag. Quotes open only right after an equals sign; elsewhere they are plain characters.
+ATTRIBUTES = r"""(?:[^>=]|=\s*+(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?)*+"""
+#: Comments, empty drawings and elements without prose are passed over; then tags, declarations and text.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|title|noscript|template|svg|textarea|select|button|iframe)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)""", re.S | re.I)
+    rf"<!--.*?(?:-->|$)|<svg(?=[\s/>]){ATTRIBUTES}(?<=/)>"
+    rf"|<(script|style|title|noscript|template|svg|textarea|select|button|iframe)(?=[\s/>]){ATTRIBUTES}>.*?(?:</\1\s*>|$)"
+    rf"|<(/?)([a-z][^\s/>]*+)({ATTRIBUTES})>|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 

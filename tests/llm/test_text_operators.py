@@ -210,3 +210,21 @@ def test_main_text_on_held_out_layouts():
     assert right / total > 0.85
     assert extraction.main_text(None, tagger) == extraction.main_text("", tagger) == ""
     assert [b.text for b in leaf_blocks("<p>a &amp;\n b<br>c<p>d<script>x<p></script><div title='>'>e")] == ["a & b c", "d", "e"]
+
+
+# Made up for the test: pages with odd and broken markup.
+@pytest.mark.parametrize("page, want", [
+    ("<p>a<svg-icon name=x></svg-icon><p>b", ["a", "b"]),
+    ("<button-group><p>a</button-group><title-block>b</title-block>", ["a", "b"]),
+    ("<p>a<svg width='1' /><p>b<svg/> c<svg><text>x</text></svg><p>d", ["a", "b c", "d"]),
+    ("<p title=it's>a<p>it's b", ["a", "it's b"]),
+    ("<p it's>a<p>it's b", ["a", "it's b"]),
+    ("<a href=/?q=\"x>a</a><p title = 'x > y'>b<button title='>'>x</button><p>c\"", ["a", "b", "c\""]),
+])
+def test_no_tag_hides_the_rest_of_a_page(page, want):
+    assert [b.text for b in leaf_blocks(page)] == want
+
+
+def test_cut_tags_are_read_in_short_time():
+    page = "<p>a<div " + "class=\"x\" " * 5000
+    assert [b.text for b in leaf_blocks(page)] == [page[3:].strip()]
