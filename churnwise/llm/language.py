@@ -32,16 +32,17 @@ def language_samples(docs: DataFrame, text: str = "text", lang: str = "lang", sa
                      dictionary_bytes: int = 96 << 10) -> dict[str, bytes]:
     """Sample text per known language, to train on.
 
-    About `sample_docs` documents of each language, chosen by a hash of their text, give equal shares of
-    `dictionary_bytes`, so what reaches the driver is bounded whatever the size of the table.
+    About `sample_docs` different texts of each language, or all if there are fewer, chosen by a hash, give equal
+    shares of `dictionary_bytes`, so what reaches the driver is bounded whatever the size of the table. Copies of a
+    text share its hash and are chosen or left out together, so the share to choose is one of different texts.
     """
     known = docs.where(F.col(lang).isNotNull() & (F.octet_length(text) > 0)).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not counts:
         return {}
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, sample_docs / n))])
-    picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20))
-    cut = F.substring("text", 1, 8 * dictionary_bytes // sample_docs)
+    texts = F.element_at(F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, n)]), F.col("lang"))
+    picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * texts < sample_docs * (1 << 20))
+    cut = F.substring("text", 1, F.floor(8 * dictionary_bytes / F.least(texts, F.lit(sample_docs))).cast("int"))
     parts: dict[str, set[str]] = {}
     for row in picked.select("lang", cut.alias("text")).distinct().collect():
         parts.setdefault(row["lang"], set()).add(folded(row["text"]))

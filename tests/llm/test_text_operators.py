@@ -93,6 +93,16 @@ def test_language_on_held_out_text(spark):
     assert {r["lang_pred"] for r in with_language(known, {}).collect()} == {"und"}
 
 
+def test_a_language_of_many_copies_gets_a_whole_dictionary(spark):
+    rng = random.Random(6)
+    texts = [prose(rng, 6000) for _ in range(3)]
+    copies = spark.range(6000).select(F.element_at(F.lit([t[:200] for t in texts]), (F.col("id") % 3 + 1).cast("int")).alias("text"), F.lit("aa").alias("lang"))
+    long = spark.createDataFrame([(t, "bb") for t in texts], "text string, lang string")
+    samples = language_samples(copies.unionByName(long))
+    assert all(t[:200].strip().encode() in samples["aa"] for t in texts)
+    assert len(samples["bb"]) > 90_000
+
+
 def test_word_counts_equal_brute_force(texts):
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
