@@ -140,7 +140,6 @@ def shuffled_into_shards(rows: DataFrame, shards: int, seed: int = 0, block_rows
 def document_shards(spark: SparkSession, base: str, shards: int = 24) -> DataFrame:
     """Per document: size and checksum of its text, and its place in one of `shards` equally filled shards."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    docs = read(spark, base, "documents", "doc_id", "text").select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    return shuffled_into_shards(docs, shards).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    return shuffled_into_shards(read(spark, base, "documents", "doc_id", "text"), shards).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -172,6 +173,15 @@ def test_shards_are_exact_and_gapless(spark):
     assert sharding.shuffled_into_shards(rows.limit(0), 7).count() == 0
 
 
+def test_documents_are_put_into_shards_with_their_text(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, "a é"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    dealt, shuffle = [], sharding.shuffled_into_shards
+    monkeypatch.setattr(sharding, "shuffled_into_shards", lambda rows, n: dealt.append(rows.columns) or shuffle(rows, n))
+    got = {r["doc_id"]: (r["size"], r["text_crc32"]) for r in sharding.document_shards(spark, str(tmp_path), 2).collect()}
+    assert got == {1: (12, zlib.crc32("a é".encode())), 2: (8, 0)}
+    assert dealt == [["doc_id", "text"]]
+
+
 def test_drawn_counts_follow_the_hypergeometric_law(spark):
     drawn = spark.range(20_000).select(sharding.hypergeometric(*[F.lit(n).cast("long") for n in (30, 70, 20)], F.xxhash64("id")).alias("k"))
     mean, var = drawn.agg(F.avg("k"), F.variance("k")).first()
