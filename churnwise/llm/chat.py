@@ -14,13 +14,17 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tempfile
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TARGET_ROLE = "assistant"
+#: Bytes of a transcript kept in memory, the rest of it in a temporary file, and characters of an example built at a time.
+HELD, PIECE = 16 << 20, 1 << 20
 END = "<|end|>"
 #: Control strings, split behind the first character, with any backslashes that stand there already.
 CONTROL = r"(?<=[<\[])(\\*)(?=\|[^|\s]*\|>|/?s>|/?<?/?SYS>>|/?INST\]|\|)"
@@ -70,8 +74,20 @@ def read_turn(formatted: str) -> tuple[str, str]:
     return unquote_plus(role), ESCAPED.sub(r"\1", text)
 
 
+def example_pieces(transcript: BinaryIO, end: int) -> Iterator[str]:
+    """The example that ends at character `end` of a transcript in UTF-32, in pieces that join to its whole text."""
+    transcript.seek(0)
+    for at in range(0, end, PIECE):
+        yield transcript.read(4 * min(PIECE, end - at)).decode("utf-32-le")
+
+
 def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Read turns back in order and keep only running digests, so a conversation of any length fits in memory."""
+    """Build every example and read its reply from it, piece by piece, so a conversation of any length fits in memory."""
+    with tempfile.SpooledTemporaryFile(HELD) as transcript:
+        yield from _summarised(batches, transcript)
+
+
+def _summarised(batches: Iterator[pd.DataFrame], transcript: BinaryIO) -> Iterator[pd.DataFrame]:
     current = None
     for batch in batches:
         done = []
@@ -80,14 +96,22 @@ def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if current:
                     done.append(_closed(current))
                 current = [conversation, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+                transcript.seek(0)
+                transcript.truncate()
             role, plain = read_turn(text)
             current[1] += 1
             current[2].update(f"{role}\n{plain}\n".encode())
+            transcript.seek(4 * int(start))
+            transcript.write(text.encode("utf-32-le"))
             if loss_start == loss_start:  # not missing
-                reply = ESCAPED.sub(r"\1", text[int(loss_start - start) : int(loss_end - start)])
+                length, spoken = 0, []
+                for piece in example_pieces(transcript, int(start) + len(text)):
+                    spoken.append(piece[max(0, int(loss_start) - length) : max(0, int(loss_end) - length)])
+                    length += len(piece)
+                reply = ESCAPED.sub(r"\1", "".join(spoken))
                 current[3] += len(reply)
                 current[4].update(reply.encode())
-                current[5] += int(start) + len(text)
+                current[5] += length
         yield pd.DataFrame(done, columns=SUMMARY)
     if current:
         yield pd.DataFrame([_closed(current)], columns=SUMMARY)

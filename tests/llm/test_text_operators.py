@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -9,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -161,6 +163,24 @@ def test_chat_examples_read_back(spark):
     assert examples[1]["text"][examples[1]["loss_start"] : examples[1]["loss_end"]] == "ok"
 
 
+def test_summaries_build_every_example(monkeypatch):
+    formatted = [(c, f"<|{role}|>\n{text}<|end|>", role, text) for c, role, text in
+                 [(1, "user", "hi 😀"), (1, "assistant", "long é reply"), (1, "user", ""), (1, "assistant", "ok"), (2, "assistant", "x")]]
+    rows, want = [], []
+    for i, (c, turn, role, text) in enumerate(formatted):
+        before = "".join(t for d, t, *_ in formatted[:i] if d == c)
+        at = len(before) + turn.index("\n") + 1
+        rows.append((c, turn, len(before), *((at, at + len(text)) if role == "assistant" else (None, None))))
+        want += [before + turn] * (role == "assistant")
+    built, pieces = [], chat.example_pieces
+    monkeypatch.setattr(chat, "PIECE", 7)
+    monkeypatch.setattr(chat, "example_pieces", lambda *a: built.append([*pieces(*a)]) or built[-1])
+    found = pd.concat(chat._summaries(iter([pd.DataFrame(rows[:2]), pd.DataFrame(rows[2:])])))
+    assert ["".join(b) for b in built] == want
+    assert [*found["formatted_chars"]] == [len(want[0]) + len(want[1]), len(want[2])]
+    assert [*found["loss_sha256"]] == [hashlib.sha256(t.encode()).hexdigest() for t in ("long é replyok", "x")]
+
+
 def test_shards_are_exact_and_gapless(spark):
     rows = spark.range(1000).select((F.col("id") % 700).alias("id"), F.lit("x").alias("slot")).repartition(9)
     got = sharding.shuffled_into_shards(rows, 7, block_rows=50).collect()
