@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 #: Bytes of components, eight each, that a task holds as one block.
 BLOCK_BYTES = 64 << 20
 #: Points from which a node is split, and children of a node.
-LEAF, CHILDREN = 128, 16
+LEAF, CHILDREN = 1024, 8
 #: Share of the largest possible score by which bounds are widened for rounding.
 SLACK = 1e-6
 
@@ -72,18 +72,20 @@ class CoverTree:
         high = np.where(to >= cover, 1, along + across)
         return (low - SLACK) * most, (high + SLACK) * most
 
-    def search(self, query: np.ndarray, ids: np.ndarray, fits: np.ndarray, windows: list[tuple[float, float]],
+    def search(self, query: np.ndarray, ids: np.ndarray, fits: np.ndarray, windows: np.ndarray,
                k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each window of scores, both ends included, the ids and scores of the `k` best points among those that
         fit, equal scores by id. `ids` and `fits` are in the tree's order."""
-        best = [(ids[:0], np.zeros(0)) for _ in windows]
-        least = [low for low, _ in windows]  # what a point must reach to be among the best of a window
+        low, top = windows.T.astype(float)
+        least = low.copy()  # what a point must reach to be among the best of a window
+        names, scores = ids[:0], np.zeros(0)  # points found so far, best first
+        begins = np.zeros(len(low), int)
         length = float(np.sqrt(query @ query))
         heap = [(-np.inf, -np.inf, 0)]
         while heap:
-            high, low, node = heapq.heappop(heap)
-            open_ = [w for w, (_, top) in enumerate(windows) if least[w] <= min(-high, top) and low <= top]
-            if not open_:
+            highest, lowest, node = heapq.heappop(heap)
+            open_ = (least <= np.minimum(-highest, top)) & (lowest <= top)
+            if not open_.any():
                 continue
             first, last = self.children[node]
             if first < last:
@@ -92,16 +94,17 @@ class CoverTree:
                     heapq.heappush(heap, entry)
                 continue
             start, end = self.span[node]
-            scores = self.points[start:end] @ query
-            for w in open_:
-                found = np.flatnonzero((scores >= least[w]) & (scores <= windows[w][1]) & fits[start:end])
-                if len(found):
-                    names, values = np.r_[best[w][0], ids[start:end][found]], np.r_[best[w][1], scores[found]]
-                    order = np.lexsort((names, -values))[:k]
-                    best[w] = names[order], values[order]
-                    if len(order) == k:
-                        least[w] = max(least[w], values[order[-1]])
-        return best
+            more = self.points[start:end] @ query
+            found = np.flatnonzero((more >= least[open_].min()) & (more <= top[open_].max()) & fits[start:end])
+            if len(found):
+                names, scores = np.r_[names, ids[start:end][found]], np.r_[scores, more[found]]
+                order = np.lexsort((names, -scores))
+                names, scores = names[order], scores[order]
+                begins = np.searchsorted(-scores, -top)
+                full = begins + k <= len(scores)
+                least[full] = np.maximum(low[full], scores[begins[full] + k - 1])
+        ends = np.minimum(begins + k, np.searchsorted(-scores, -low, "right"))
+        return [(names[a:b], scores[a:b]) for a, b in zip(begins.tolist(), ends.tolist())]
 
 
 class Block:
@@ -150,7 +153,7 @@ def _positives(k: int) -> Found:
         for anchor, label, vector in zip(anchors["id"], anchors["label"], anchors["vector"]):
             fits = block.has_label(label) & (block.ids != anchor)
             if fits.any():
-                [(ids, scores)] = block.tree.search(np.asarray(vector, float), block.ids, fits, [(-np.inf, np.inf)], k)
+                [(ids, scores)] = block.tree.search(np.asarray(vector, float), block.ids, fits, np.array([[-np.inf, np.inf]]), k)
                 out += [(anchor, i, s) for i, s in zip(ids.tolist(), scores.tolist())]
         return pd.DataFrame(out, columns=["id", "positive_id", "positive_score"])
 
@@ -162,7 +165,7 @@ def _negatives(k: int, band: tuple[int, int]) -> Found:
         out = []
         for anchor, label, vector, *pairs in anchors[["id", "label", "vector", "positives", "scores"]].itertuples(index=False):
             pairs = [(p, int(score)) for p, score in zip(*pairs)]
-            windows = [(-(-band[0] * score // 100), band[1] * score // 100) for _, score in pairs]
+            windows = np.array([(-(-band[0] * score // 100), band[1] * score // 100) for _, score in pairs])
             best = block.tree.search(np.asarray(vector, float), block.ids, ~block.has_label(label), windows, k)
             out += [(anchor, p, score, i, s) for (p, score), (ids, scores) in zip(pairs, best)
                     for i, s in zip(ids.tolist(), scores.tolist())]
