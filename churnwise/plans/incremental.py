@@ -22,7 +22,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.config import DEFAULT_CONFIG, ChurnConfig
@@ -35,24 +35,33 @@ LOADED_TABLES = ("churners", "metrics", "cancel_funnel")
 COMPLETE = "_COMPLETE"
 
 
+def load_time(t: _dt.datetime) -> Column:
+    """A load time as the exports store it. A datetime literal would be taken for local time and moved."""
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 @dataclass
 class ExportsUpTo(Exports):
-    """The exports as they stood at `upto`: rows loaded at or before it (promotions whole).
+    """The exports as they stood at `upto`: rows loaded at or before it (promotions whole), or earlier than `before`.
 
-    With `users` (distinct user_id) only the rows of those users are read.
+    With `users` (distinct user_id) only the rows of those users are read. Load times carry no time zone, and neither
+    do the boundaries, so the session's zone doesn't matter.
     """
 
     upto: _dt.datetime | None = None
     after: _dt.datetime | None = None
+    before: _dt.datetime | None = None
     users: DataFrame | None = None
 
     def raw(self, name: str) -> DataFrame:
         df = super().raw(name)
         if name in LOADED_TABLES:
             if self.upto is not None:
-                df = df.where(F.col("loaded_at") <= F.lit(self.upto).cast("timestamp_ntz"))
+                df = df.where(F.col("loaded_at") <= load_time(self.upto))
             if self.after is not None:
-                df = df.where(F.col("loaded_at") > F.lit(self.after).cast("timestamp_ntz"))
+                df = df.where(F.col("loaded_at") > load_time(self.after))
+            if self.before is not None:
+                df = df.where(F.col("loaded_at") < load_time(self.before))
         if self.users is not None:
             user = next(c for c in df.columns if c.endswith("user_id"))
             df = df.join(self.users.withColumnRenamed("user_id", user), user, "left_semi")

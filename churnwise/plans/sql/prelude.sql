@@ -1,6 +1,6 @@
 -- Shared building blocks for the DuckDB statements of the churn tables.
 -- The export tables are views under their own names, with the export prefixes.
-WITH subs AS (
+WITH RECURSIVE subs AS (
   SELECT row_seq,
          user_g_a__user_id AS user_id,
          user_g_a_week__date_week AS date_week,

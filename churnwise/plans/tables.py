@@ -6,6 +6,8 @@ until an action (write, count, collect) runs it.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from churnwise.operators import approx as approx_ops
 from churnwise.operators import reports as rep_ops
 from churnwise.operators import sequences as seq_ops
 from churnwise.operators import survival as surv_ops
+from churnwise.operators import timelines as time_ops
 from churnwise.operators.promotions import first_promo, promo_code_catalog as _promo_catalog, with_promo_family
 from churnwise.operators.quantiles import checkpointed
 from churnwise.sources.exports import strip_prefixes
@@ -245,6 +248,21 @@ def conflicting_state_weeks(spark: SparkSession, base: str) -> DataFrame:
     return seq_ops.conflicting_state_weeks(load_exports(spark, base).subscriptions)
 
 
+def subscription_lifecycles(spark: SparkSession, base: str) -> DataFrame:
+    ex = load_exports(spark, base)
+    return time_ops.subscription_lifecycles(ex.subscriptions, ex.engagement, ex.cancellations)
+
+
+def churn_training_panel(spark: SparkSession, base: str) -> DataFrame:
+    ex = load_exports(spark, base)
+    return time_ops.churn_training_panel(ex.subscriptions, ex.engagement, ex.cancellations)
+
+
+def churn_warning_backtest(spark: SparkSession, base: str) -> DataFrame:
+    ex = load_exports(spark, base)
+    return time_ops.churn_warning_backtest(ex.subscriptions, ex.engagement, ex.cancellations)
+
+
 # ---- weekly and monthly views ----
 
 def churn_rate_rolling_4w(spark: SparkSession, base: str) -> DataFrame:
@@ -386,6 +404,14 @@ def reason_theme_classifier(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- the whole batch run ----
 
+def run_change_report(spark: SparkSession, base: str, earlier: datetime = datetime(2024, 11, 1),
+                      later: datetime = datetime(2024, 12, 1)) -> DataFrame:
+    """What a run as of `later` changes in the subscriber table of the run as of `earlier`."""
+    from churnwise.plans.changes import run_change_report as report
+    return report(spark, base, earlier, later)
+
+
+
 def prep_run(spark: SparkSession, base: str) -> DataFrame:
     """Publish all outputs as a new complete run under the configured output folder."""
     from churnwise.plans.publish import publish_all

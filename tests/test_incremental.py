@@ -8,6 +8,7 @@ import pytest
 
 from churnwise.plans.incremental import ExportsUpTo, batch_boundaries, merge_batch, read_version, version_path
 from churnwise.plans.users import publish_user_level, user_features
+from churnwise.sources.exports import Exports
 
 
 def _same(a, b):
@@ -45,3 +46,14 @@ def test_a_merge_that_was_stopped_is_not_read(spark, sf0001):
         read_version(spark, store, b1)
     merged = merge_batch(spark, sf0001, store, b1)
     assert "is_churned" in merged.columns and _same(read_version(spark, store, b1), merged)
+
+
+def test_the_last_batch_holds_every_row_in_any_time_zone(spark, sf0001):
+    last = batch_boundaries(spark, sf0001, 2)[-1]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for name in ("churners", "metrics", "cancel_funnel"):
+            upto = ExportsUpTo(spark, sf0001, upto=last)
+            assert upto.raw(name).count() == Exports(spark, sf0001).raw(name).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
