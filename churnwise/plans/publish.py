@@ -2,10 +2,11 @@
 
 Each run writes into a fresh folder `<root>/runs/<run_id>/`, one sub-folder per
 output (headed CSV part files, as the spreadsheet users expect), plus the
-validation report, the quarantined rows and, under `_inputs`, the exports as the
-run read them: each is scanned once, and every output is built from that copy. A `_COMPLETE` marker is written last; readers take the
-newest run that has one, so a stopped run is never visible and readers never
-see a mix of two runs. Reruns on the same inputs publish identical contents.
+validation report, the quarantined rows, weekly counts with a column for every
+status, action and churn type that occurs and, under `_inputs`, the exports as
+the run read them: each is scanned once, and every output is built from that
+copy. A `_COMPLETE` marker is written last; readers take the newest run that has
+one, so a stopped run is never visible and readers never see a mix of two runs. Reruns on the same inputs publish identical contents.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from churnwise.operators import weekly as wk_ops
 from churnwise.operators.quantiles import ensure_checkpoint_dir
 from churnwise.plans import users as user_plans
 from churnwise.sources.csv_exports import read_published_csv, write_csv
-from churnwise.sources.exports import load_exports, strip_prefixes
+from churnwise.sources.exports import Exports, load_exports, strip_prefixes
 
 INPUTS = ("churners", "metrics", "cancel_funnel", "promo_codes")
 OUTPUTS = ("user_level", "weekly_summary", "funnel_summary", "cancel_reasons_clean", "qa_scorecard",
@@ -69,7 +70,14 @@ def read_output(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def publish_all(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Validate, build and publish all outputs; returns (output_name, rows_written) per output.
+    """Validate, build and publish all outputs; returns (output_name, rows_written) per output."""
+    _, counts = publish_run(spark, load_exports(spark, base), root)
+    return spark.createDataFrame(counts, "output_name string, rows_written bigint")
+
+
+def publish_run(spark: SparkSession, delivered: Exports, root: str | None = None,
+                reports: dict[str, DataFrame] | None = None) -> tuple[str, list[tuple[str, int]]]:
+    """Publish all outputs over `delivered`, with further `reports`; returns the run's folder and the rows per output.
 
     The per-subscriber table is built once; the QA report, churn by campaign
     family and the tenure histogram are then computed from the published copy
@@ -78,10 +86,11 @@ def publish_all(spark: SparkSession, base: str, root: str | None = None) -> Data
     root = (root or default_output_root(spark)).rstrip("/")
     run_id = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
     run_dir = f"{root}/runs/{run_id}"
-    delivered = load_exports(spark, base)
     for name in INPUTS:
         delivered.raw(name).write.parquet(f"{run_dir}/_inputs/{name}.parquet")
     ex = load_exports(spark, f"{run_dir}/_inputs")
+    for name, report in (reports or {}).items():
+        write_csv(report, f"{run_dir}/{name}")
 
     validation = qa_ops.export_validation(ex.subscriptions, strip_prefixes(ex.raw("metrics")), ex.cancellations,
                                           ex.promos)
@@ -91,6 +100,8 @@ def publish_all(spark: SparkSession, base: str, root: str | None = None) -> Data
     features = user_plans.user_features(ex)
     write_csv(user_plans.publish_user_level(features), f"{run_dir}/user_level")
     write_csv(wk_ops.weekly_summary(ex.subscriptions, ex.engagement, ex.cancellations), f"{run_dir}/weekly_summary")
+    write_csv(wk_ops.observed_values_by_column(wk_ops.weekly_observed_values(
+        ex.subscriptions, ex.engagement, ex.cancellations)), f"{run_dir}/weekly_observed_values")
     write_csv(fun_ops.funnel_summary(ex.cancellations), f"{run_dir}/funnel_summary")
     write_csv(fun_ops.cancel_reasons_clean(ex.cancellations), f"{run_dir}/cancel_reasons_clean")
 
@@ -108,4 +119,4 @@ def publish_all(spark: SparkSession, base: str, root: str | None = None) -> Data
 
     counts = [(name, read_published_csv(spark, f"{run_dir}/{name}").count()) for name in OUTPUTS]
     _mark_complete(spark, run_dir, "\n".join(f"{n}\t{c}" for n, c in counts))
-    return spark.createDataFrame(counts, "output_name string, rows_written bigint")
+    return run_dir, counts

@@ -4,16 +4,22 @@ Exports arrive with prefixed column names, quoted text with doubled quotes,
 line breaks inside quoted reasons, and textual nulls such as `N/A`. Every
 column is read as text with the declared names, the null tokens become NULL,
 and each column is then cast by name to its declared type.
+
+An export may come as several files. They count in the order of their names, and each is read by its own header.
 """
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.config import NULL_TOKENS
-from churnwise.sources.exports import EXPORT_SCHEMAS, strip_prefixes
+from churnwise.sources.exports import EXPORT_SCHEMAS, Exports, strip_prefixes
 
 # Exports with free text that may hold quoted line breaks; only these are read
 # with multiLine, which stops a file from being split across tasks.
@@ -42,18 +48,22 @@ def null_tokens_to_null(c, tokens=NULL_TOKENS):
 
 
 def read_csv_export(spark: SparkSession, path: str, name: str, multi_line: bool | None = None) -> DataFrame:
-    """Read one headed CSV export into its declared types; returns plain column names.
+    """`typed_csv_export` with plain column names."""
+    return strip_prefixes(typed_csv_export(spark, path, name, multi_line))
+
 
-    Columns are found by their header, in any order. A missing `row_seq` numbers the rows as read, other missing
-    columns are null. A week that is no date stops the read; other values that don't parse become null and are
-    counted by `unparsable_values`.
+def typed_csv_export(spark: SparkSession, path: str, name: str, multi_line: bool | None = None) -> DataFrame:
+    """Read one headed CSV export, a file or a folder of them, into its declared columns and types.
+
+    Columns are found by their header, in any order. Where `row_seq` is missing, rows are numbered by file and place in
+    the file; other missing columns are null. A week that is no date stops the read; other values that don't parse
+    become null and are counted by `unparsable_values`.
     """
-    schema = EXPORT_SCHEMAS[name]
     raw = read_csv_text(spark, path, name, multi_line)
     typed = []
-    for f in schema.fields:
+    for f in EXPORT_SCHEMAS[name].fields:
         if f.name not in raw.columns:
-            missing = F.monotonically_increasing_id() if f.name == "row_seq" else F.lit(None)
+            missing = F.col(PLACE) if f.name == "row_seq" else F.lit(None)
             typed.append(missing.cast(f.dataType).alias(f.name))
             continue
         text = null_tokens_to_null(f.name)
@@ -62,7 +72,7 @@ def read_csv_export(spark: SparkSession, path: str, name: str, multi_line: bool
             value = F.when(text.isNotNull() & value.isNull(), F.raise_error(F.concat(
                 F.lit(f"{name}: not a week: "), text)).cast(f.dataType)).otherwise(value)
         typed.append(value.alias(f.name))
-    return strip_prefixes(raw.select(*typed))
+    return raw.select(*typed)
 
 
 def unparsable_values(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -74,14 +84,72 @@ def unparsable_values(spark: SparkSession, path: str, name: str) -> DataFrame:
     return raw.agg(*bad).unpivot([], [f.name for f in known], "column_name", "n_values")
 
 
+#: Column of `read_csv_text` that orders rows by file name and place in the file: the file's number, then 33 bits for the row.
+PLACE, PLACE_BITS = "_place", 33
+
+
+def _first_line(spark: SparkSession, file: str) -> str:
+    """The header of one file, decompressed where its name says so."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        plain = codec.createInputStream(stream) if codec is not None else stream
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(plain, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
+
+
 def read_csv_text(spark: SparkSession, path: str, name: str, multi_line: bool | None = None) -> DataFrame:
-    """One headed CSV export as text, with the columns that its header names."""
+    """One headed CSV export as text, with the columns that its headers name, and `PLACE`.
+
+    Files are grouped by header, so each is read by its own. `PLACE` needs whole files, so it is null where they may be
+    split, which only exports without `row_seq` are.
+    """
     multi = name in FREE_TEXT_EXPORTS if multi_line is None else multi_line
-    return (spark.read
-           .options(header="true", escape='"', quote='"', multiLine=str(multi).lower(),
-                    ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
-                    nullValue="\u0000", emptyValue="", mode="PERMISSIVE")
-           .csv(path))
+    files = sorted(spark.read.text(path).inputFiles())
+    alike: dict[tuple[str, ...], list[int]] = defaultdict(list)
+    for number, file in enumerate(files):
+        if header := tuple(next(csv.reader([_first_line(spark, file)]), ())):
+            alike[header].append(number)
+    if not alike:
+        raise ValueError(f"no CSV file with a header in {path}")
+
+    def read(header: tuple[str, ...], numbers: list[int]) -> DataFrame:
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
+        jvm = spark.sparkContext._jvm
+        paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(files[n])).toString() for n in numbers]
+        rows = spark.read.schema(schema).options(
+            header="true", escape='"', quote='"', multiLine=str(multi).lower(), ignoreLeadingWhiteSpace="false",
+            ignoreTrailingWhiteSpace="false", nullValue="\u0000", emptyValue="", mode="PERMISSIVE").csv(paths)
+        if not multi:
+            return rows.withColumn(PLACE, F.lit(None).cast("long"))
+        # Within a task ids rise in the order of reading, and a task reads each of its files from start to end.
+        row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+        rows = rows.select("*", F.input_file_name().alias("_file"), row.alias("_row"))
+        known = spark.createDataFrame([(files[n], n) for n in numbers], "_file string, _number long")
+        place = F.shiftleft("_number", PLACE_BITS).bitwiseOR(F.col("_row"))
+        return rows.join(known, "_file", "left").withColumn(PLACE, F.coalesce(place, F.raise_error(F.concat(
+            F.lit("not listed before: "), "_file")).cast("long"))).drop("_file", "_number", "_row")
+
+    parts = [read(header, numbers) for header, numbers in alike.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+class CsvExports(Exports):
+    """The exports of a CSV delivery: under `base`, a folder of headed files for each table, or one file, by its name."""
+
+    def path(self, name: str) -> str:
+        return f"{self.base.rstrip('/')}/{name}{{,.csv}}"
+
+    def raw(self, name: str) -> DataFrame:
+        return typed_csv_export(self.spark, self.path(name), name)
+
+    def unparsable(self, names: tuple[str, ...]) -> DataFrame:
+        """Counts of `unparsable_values` for several tables, with their `table_name`."""
+        parts = [unparsable_values(self.spark, self.path(n), n).select(F.lit(n).alias("table_name"), "*") for n in names]
+        return reduce(DataFrame.unionByName, parts)
 
 
 def expected_from_source(source: DataFrame, name: str) -> DataFrame:
