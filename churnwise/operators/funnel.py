@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.exprs import by_week, latest, rnd, safe_ratio
@@ -90,11 +90,14 @@ def cancel_reasons_clean(cancellations: DataFrame) -> DataFrame:
             .orderBy(F.desc("n_users"), F.asc("cancel_reason")))
 
 
+def latest_theme() -> Column:
+    """Of a reason's codings with a theme, the theme of the latest (ties by highest code_id)."""
+    return F.max_by("theme", F.struct("coded_at", "code_id"))
+
+
 def latest_themes(themes: DataFrame) -> DataFrame:
     """Per coded reason: the theme of the latest non-null coding (ties by highest code_id)."""
-    t = F.col("theme")
-    return themes.where(t.isNotNull()).groupBy("cancel_reason").agg(
-        F.max_by(t, F.struct("coded_at", "code_id")).alias("theme"))
+    return themes.where(F.col("theme").isNotNull()).groupBy("cancel_reason").agg(latest_theme().alias("theme"))
 
 
 def cancel_reasons_themed(cancellations: DataFrame, themes: DataFrame) -> DataFrame:

@@ -395,6 +395,17 @@ def churn_propensity_scores(spark: SparkSession, base: str) -> DataFrame:
     return model_ops.churn_propensity_scores(user_plans.features_before_reference(load_exports(spark, base)))
 
 
+def churn_propensity_holdout(spark: SparkSession, base: str) -> DataFrame:
+    """Churn scores of every fifth subscriber id, from a model fitted on the others."""
+    users = user_plans.features_for_holdout(load_exports(spark, base))
+    return model_ops.held_out_scores(users, F.col("user_id") % 5 == 0)
+
+
+def reason_theme_holdout(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted and hand-coded themes of reasons that the classifier hasn't seen in any spelling."""
+    return model_ops.held_out_themes(load_exports(spark, base).themes)
+
+
 def reason_theme_classifier(spark: SparkSession, base: str) -> DataFrame:
     """A theme for every stated reason, from a text classifier trained on the hand coding."""
     ex = load_exports(spark, base)

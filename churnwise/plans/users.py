@@ -18,8 +18,8 @@ from churnwise.operators.engagement import (
     engagement_features,
     tier_edges,
 )
-from churnwise.operators.funnel import user_funnel_stats, with_funnel_flags
-from churnwise.operators.lifecycle import reference_week, subscriber_rollup, with_tenure
+from churnwise.operators.funnel import funnel_rows, user_funnel_stats, with_funnel_flags
+from churnwise.operators.lifecycle import autorenew_events, event_rows, reference_week, subscriber_rollup, with_tenure
 from churnwise.operators.promotions import first_promo, with_promo_family
 from churnwise.operators.quantiles import checkpointed
 from churnwise.sources.exports import Exports
@@ -110,6 +110,25 @@ def features_before_reference(ex: Exports, cfg: ChurnConfig = DEFAULT_CONFIG) ->
     return with_funnel_flags(with_promo_family(joined, cfg))
 
 
+def features_for_holdout(ex: Exports, recent_days: int = 84, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per spine user with a reference week: `churned` and the few dated features of the held-out churn test.
+
+    Engagement is that of the lookback bands, funnel rows are those of the last `recent_days` before the reference week,
+    and the auto-renew setting is the last one before it. Rows of the reference week or later count for nothing.
+    """
+    users = checkpointed(lifecycle_users(ex, cfg).where("ref_week is not null").select("user_id", "is_churned", "ref_week"))
+    before = F.datediff("ref_week", "date_week")
+    switches = autorenew_events(event_rows(ex.subscriptions), cfg).join(users, "user_id").where(before > 0)
+    switches = switches.groupBy("user_id").agg(F.max_by("action_detail", F.struct("date_week", "row_seq")).alias("last_autorenew_state"))
+    steps = funnel_rows(ex.cancellations).join(users, "user_id").where(before.between(1, recent_days))
+    steps = steps.groupBy("user_id").agg(F.max("step_number").alias("max_funnel_step"), F.count("*").alias("funnel_rows"))
+    joined = users
+    for part in (engagement_features(ex.engagement, users, cfg), first_promo(ex.promos).drop("_has_row"), switches, steps):
+        joined = joined.join(part, "user_id", "left")
+    joined = with_promo_family(joined, cfg).withColumnRenamed("is_churned", "churned")
+    return joined.na.fill(0, ["max_funnel_step", "funnel_rows"])
+
+
 def publish_user_level(features: DataFrame) -> DataFrame:
     """Project the published columns in order, ISO-format the dates."""
     present = [c for c in USER_LEVEL_COLUMNS if c in features.columns]
