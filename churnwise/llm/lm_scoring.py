@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm import ppm
-from churnwise.llm.tables import read, remainder
+from churnwise.llm.tables import read, release_memory, remainder
 from churnwise.operators.quantiles import checkpointed
 
 WORD, GRAM, DOCUMENT = 0, 1, 2
 #: Frequent words, and as many grams, whose values every task holds.
 FREQUENT = 1 << 20
 #: Bytes of text that a task turns into grams at once, and distinct keys it gathers before it passes them on.
-CHUNK, GATHERED = 2 << 20, 1 << 21
+CHUNK, GATHERED = 1 << 20, 1 << 19
 _END_OF_TEXT = xxhash.xxh3_64_intdigest(b"")
 
 
@@ -36,10 +36,10 @@ def word_keys(text: bytes) -> np.ndarray:
     return (np.array(keys, np.uint64) >> 1).view(np.int64)
 
 
-def _chunks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
+def _chunks(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
     """Texts as bytes in runs of about `CHUNK` bytes, each with the position of its first text."""
     start, size, chunk = 0, 0, []
-    for i, text in enumerate(texts):
+    for i, text in enumerate(scalar.as_py() for scalar in texts):
         chunk.append(text.encode() if text else b"")
         size += len(chunk[-1])
         if size >= CHUNK:
@@ -65,17 +65,18 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         training = np.array(batch.column("training").to_pylist(), bool)
-        for start, chunk in _chunks(batch.column("text").to_pylist()):
+        for start, chunk in _chunks(batch.column("text")):
             words = [word_keys(t) for t in chunk]
             for kind, keys, sizes in ((WORD, np.concatenate(words), [len(w) for w in words]),
                                       (GRAM, ppm.grams(chunk), [len(t) + 1 for t in chunk])):
                 gathered[kind].append(ppm.counted(keys, np.repeat(training[start : start + len(chunk)], sizes)))
-                if len(gathered[kind]) >= 8 and shrink(kind) > GATHERED:
+                if sum(len(keys) for keys, _ in gathered[kind]) > 2 * GATHERED and shrink(kind) > GATHERED:
                     yield passed_on(kind)
     for kind in (WORD, GRAM):
         if gathered[kind]:
             shrink(kind)
             yield passed_on(kind)
+    release_memory()
 
 
 def _branch_values(pairs: tuple[np.ndarray, np.ndarray]) -> Callable[[pd.DataFrame], pd.DataFrame]:
@@ -116,7 +117,7 @@ def _score(shared, unseen: float) -> Callable[[Iterator[pa.RecordBatch]], Iterat
         tables = {kind: (ppm.Lookup(keys), value) for kind, (keys, value) in shared.value.items()}
         for batch in batches:
             ids = batch.column("id")
-            for start, chunk in _chunks(batch.column("text").to_pylist()):
+            for start, chunk in _chunks(batch.column("text")):
                 n = len(chunk)
                 rows = place + np.arange(n)
                 place += n
@@ -141,6 +142,8 @@ def _score(shared, unseen: float) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                     (pa.float64(), sums[WORD]), (pa.float64(), sums[GRAM]))]
                 yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(kind.astype(np.int32)), pa.array(key), pa.array(count), *own],
                                                  names=["row", "kind", "key", "n", "id", "tokens", "hits", "words", "grams"])
+        tables.clear()
+        release_memory()
 
     return score
 

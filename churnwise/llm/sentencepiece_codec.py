@@ -26,11 +26,11 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm.tables import evaluated_once, read, sha256, tokenizer_dir
+from churnwise.llm.tables import evaluated_once, read, release_memory, sha256, tokenizer_dir
 
 SPACE = "▁"
 #: Units and pairs remembered by a worker before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 1 << 18
 
 
 class PieceCodec:
@@ -63,6 +63,12 @@ class PieceCodec:
         self.known_units: dict[str, bytes] = {}
         self.known_pairs: dict[tuple[str | None, str], bool] = {}
 
+    def forget(self) -> None:
+        """Drop what earlier texts have taught, at the end of a task."""
+        self.known_units.clear()
+        self.known_pairs.clear()
+        release_memory()
+
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by merging the best-scored pair, the leftmost of equals, again and again."""
         parts = list(text)
@@ -139,7 +145,7 @@ class PieceCodec:
 
 @cache
 def codec(model_file: str) -> PieceCodec:
-    """One codec for a worker, which keeps what it has learnt between tasks."""
+    """One codec for a worker. It remembers units and pairs until a task tells it to forget them."""
     return PieceCodec(model_file)
 
 
@@ -151,9 +157,11 @@ def encode(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
 
     @evaluated_once
     @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
+    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = codec(model_file)
-        return pd.Series([own.ids(t).astype(np.int32) for t in texts], dtype=object)
+        for texts in batches:
+            yield pd.Series([own.ids(t).astype(np.int32) for t in texts], dtype=object)
+        own.forget()
 
     return docs.withColumn("ids", ids(text))
 
@@ -181,6 +189,7 @@ def token_digests(docs: DataFrame, model_file: str, text: str = "text") -> DataF
         for texts in batches:
             rows = [(len(ids), sha256(ids.tobytes()), sha256(own.text(ids).encode())) for ids in map(own.ids, texts)]
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        own.forget()
 
     return docs.withColumn("tokens", digests(text)).select(*[c for c in docs.columns if c != "tokens"], "tokens.*")
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,14 @@ def evaluated_once(function):
     return function.asNondeterministic()
 
 
+def release_memory() -> None:
+    """Give memory that a task no longer uses back to the system. Workers live on, and the next task may need it elsewhere."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries keep freed memory
+    if trim:
+        trim(0)
+
+
 def word_codes(words: list[bytes]) -> np.ndarray:
     """A 64-bit code per word, equal for equal words within one Python process."""
     return np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
