@@ -14,7 +14,7 @@ from churnwise.llm.near_copies import near_copy_groups
 from churnwise.llm.quality import judged, measured
 from churnwise.llm.sentencepiece_codec import encode
 from churnwise.llm.tables import read, tokenizer_dir
-from churnwise.operators.quantiles import ensure_checkpoint_dir
+from churnwise.operators.quantiles import checkpointed, ensure_checkpoint_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the word rules and lie in the fertility bands of their language."""
     model_file = os.path.join(tokenizer_dir(), "piece_bpe_32k.model")
-    return judged(measured(docs, model_file)).where("kept").select(*docs.columns)
+    found = checkpointed(measured(docs, model_file))  # read for the bands and again for the verdicts
+    return judged(found).where("kept").select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
