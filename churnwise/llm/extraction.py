@@ -28,6 +28,9 @@ NAME_PART = re.compile(r"[a-z]+")
 ARTICLE, ASIDE = {"article", "main"}, {"nav", "aside", "footer", "form", "header", "dialog", "menu"}
 NOT_ARTICLE = re.compile(r"\b(ad|ads|advert|comments?|sidebar|menu|cookie|notice|share|related|newsletter|promo|banner)\b")
 
+#: Articles that training lays out at least. Where fewer pages name theirs, made-up text fills up: features don't read words.
+LAYOUTS = 150
+
 LabelledPage = tuple[list[list[str]], list[int]]
 
 
@@ -176,8 +179,14 @@ def laid_out(paragraphs: list[str], others: list[str], rng: random.Random) -> tu
     return f"<html><body>{page}", [" ".join(p.split()) for p in paragraphs]
 
 
+def made_up_text(rng: random.Random, words: int) -> str:
+    """A sentence or more of random words."""
+    text = " ".join("".join(rng.choices("aeinorst", k=rng.randint(2, 9))) for _ in range(words)).capitalize()
+    return text + rng.choice("...!?") if words > 6 else text
+
+
 def labelled_pages(pages: list[str], seed: int = 0) -> list[LabelledPage]:
-    """Training pages from crawled ones: those that name their article, and each of them laid out anew."""
+    """Training pages from crawled ones: those that name their article, and at least `LAYOUTS` articles laid out anew."""
     rng, out, articles, others = random.Random(seed), [], [], []
     for page in pages:
         blocks = leaf_blocks(page)
@@ -186,6 +195,9 @@ def labelled_pages(pages: list[str], seed: int = 0) -> list[LabelledPage]:
             out.append((features(blocks), labels))
             articles.append([b.text for b, label in zip(blocks, labels) if label])
             others += [b.text for b, label in zip(blocks, labels) if not label]
+    while len(articles) < LAYOUTS:
+        articles.append([made_up_text(rng, rng.choice([5, 12, 30, 80])) for _ in range(rng.randint(2, 12))])
+        others += [made_up_text(rng, rng.choice([1, 2, 4, 10, 25])) for _ in range(4)]
     for article in articles:
         texts = rng.sample(others, min(len(others), 20)) + rng.choice(articles)
         page, main = laid_out(article, texts, rng)
@@ -198,10 +210,10 @@ def labelled_pages(pages: list[str], seed: int = 0) -> list[LabelledPage]:
 
 
 def train_tagger(pages: DataFrame, html_column: str = "html", sample_pages: int = 400, longest: int = 50_000) -> BlockTagger:
-    """A tagger trained on about `sample_pages` pages of at most `longest` characters, chosen by a hash of their markup."""
-    fit = pages.where(F.length(html_column).between(1, longest)).select(F.col(html_column).alias("html"))
+    """A tagger trained on the first `longest` characters of about `sample_pages` pages, chosen by a hash of their markup."""
+    fit = pages.where(F.length(html_column) > 0).select(F.col(html_column).alias("html"))
     share = min(1.0, sample_pages / max(1, fit.count()))
-    rows = fit.where(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < share * (1 << 20)).distinct().collect()
+    rows = fit.where(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < share * (1 << 20)).select(F.substring("html", 1, longest).alias("html")).distinct().collect()
     return BlockTagger().train(labelled_pages(sorted(r["html"] for r in rows)))
 
 

@@ -39,7 +39,7 @@ def leaf_blocks(page: str | None) -> list[Block]:
 
     def close() -> None:
         nonlocal linked
-        text = " ".join(html.unescape("".join(parts)).split())
+        text = " ".join("".join(parts).split())
         if text:
             blocks.append(Block(text, tuple(path), min(linked, len(text))))
         parts.clear()
@@ -48,7 +48,7 @@ def leaf_blocks(page: str | None) -> list[Block]:
     for match in TOKEN.finditer(page or ""):
         _, end, tag, attributes, text = match.groups()
         if text:
-            parts.append(text)
+            parts.append(text := html.unescape(text))  # a character reference doesn't go on behind a tag
             linked += len(text) * in_link
             continue
         if not tag:

@@ -66,9 +66,9 @@ class CompressionClassifier:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and the margin: by what share the second-best result is larger, between 0 and 1."""
-        data = folded(text).encode() if text else b""
-        if not self.compressors or not data.strip():
+        if not self.compressors or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
+        data = folded(text).encode()
         pieces = [data[i : i + PIECE] for i in range(0, len(data), PIECE)]
         sizes = sorted((sum(len(c.compress(p)) for p in pieces), name) for name, c in self.compressors)
         best, second = sizes[0], sizes[min(1, len(sizes) - 1)]
