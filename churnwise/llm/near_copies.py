@@ -133,14 +133,14 @@ def _search_block(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": ids, "b": ids[search.group]})
 
 
-def _small(rows: DataFrame) -> DataFrame:
+def small(rows: DataFrame) -> DataFrame:
     """`rows`, to be sent to every task if there are few; a join with more is left to shuffle."""
     return F.broadcast(rows) if rows.count() <= BROADCAST else rows
 
 
 def _can_link(docs: DataFrame, copies: DataFrame) -> DataFrame:
     """`id` of the documents, but for `copies` of equal sets, that may reach the overlap they need with another one."""
-    sets = _shingled(docs, "sample").where("n > 0").join(_small(copies), ["id", "set"], "left_anti")
+    sets = _shingled(docs, "sample").where("n > 0").join(small(copies), ["id", "set"], "left_anti")
     needed = F.size("codes") - (F.col("n") - F.expr(LEAST_OVERLAP))
     held = sets.select("id", needed.alias("needed"), F.explode("codes").alias("code"))
     shared = held.withColumn("holders", F.count("*").over(Window.partitionBy("code"))).where("holders > 1")
@@ -171,7 +171,7 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     copies = digests.join(firsts, "set").where("id <> first").select("id", "set").distinct()
     may = checkpointed(_can_link(docs, copies))
-    sets = checkpointed(_shingled(docs.join(_small(may), "id", "left_semi"), "all").drop("set"))
+    sets = checkpointed(_shingled(docs.join(small(may), "id", "left_semi"), "all").drop("set"))
     groups = _groups(sets)
     groups = groups.unionByName(groups.select(F.col("component").alias("id"), "component").distinct())
 
