@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from churnwise.llm.decontamination import find_benchmark_items, without_passages
 from churnwise.llm.language import language_samples, with_language
-from churnwise.llm.near_copies import near_copy_groups
+from churnwise.llm.near_copies import near_copy_groups, small
 from churnwise.llm.quality import judged, measured
 from churnwise.llm.sentencepiece_codec import encode
 from churnwise.llm.tables import read, tokenizer_dir
@@ -33,9 +33,12 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies. Rows are told apart by id and text, so repeated rows leave one."""
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    groups = near_copy_groups(keyed, "_row")
-    others = groups.where("id <> component_id").select(F.col("id").alias("_row")).distinct()
-    return keyed.join(others, "_row", "left_anti").dropDuplicates(["_row"]).select(*docs.columns)
+    groups = checkpointed(near_copy_groups(keyed, "_row").groupBy(F.col("id").alias("_row"), "component_id").count())
+    others, repeated = groups.where("_row <> component_id"), groups.where("_row = component_id and count > 1")
+    # Texts stay where they are, but for the few rows that repeat one that is kept.
+    once = keyed.join(small(others.unionByName(repeated).select("_row")), "_row", "left_anti")
+    again = keyed.join(small(repeated.select("_row")), "_row", "left_semi").dropDuplicates(["_row"])
+    return once.unionByName(again).select(*docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
