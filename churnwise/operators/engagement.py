@@ -8,7 +8,7 @@ the raw rows with nulls (and NaN, made null on read) skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from churnwise.config import DEFAULT_CONFIG, ChurnConfig
@@ -78,6 +78,17 @@ def tier_edges(users: DataFrame, column: str = "engaged_time_avg", cfg: ChurnCon
     return edges.withColumnRenamed("n", "users")
 
 
+def tier_label(mean: str, edges: Row | None, cfg: ChurnConfig = DEFAULT_CONFIG) -> Column:
+    """The lowest tier whose upper edge is at least `mean`; null for a null mean or without edges."""
+    v, labels = F.col(mean), cfg.tier_labels
+    if edges is None or edges["q25"] is None:
+        return F.lit(None).cast("string")
+    return (F.when(v <= F.lit(edges["q25"]), F.lit(labels[0]))
+            .when(v <= F.lit(edges["q50"]), F.lit(labels[1]))
+            .when(v <= F.lit(edges["q75"]), F.lit(labels[2]))
+            .when(v.isNotNull(), F.lit(labels[3])))
+
+
 def assign_tiers(users: DataFrame, edges: DataFrame, column: str = "engaged_time_avg",
                  out: str = "engagement_tier", cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
     """Label each user by the lowest tier whose upper edge is at least its mean.
@@ -86,16 +97,7 @@ def assign_tiers(users: DataFrame, edges: DataFrame, column: str = "engaged_time
     The edge table is exactly one row of three numbers, so it is fetched once
     and applied as literals: no join and no per-row subquery.
     """
-    row = edges.select("q25", "q50", "q75").first()
-    v = F.col(column)
-    labels = cfg.tier_labels
-    if row is None or row["q25"] is None:
-        return users.withColumn(out, F.lit(None).cast("string"))
-    tier = (F.when(v <= F.lit(row["q25"]), F.lit(labels[0]))
-            .when(v <= F.lit(row["q50"]), F.lit(labels[1]))
-            .when(v <= F.lit(row["q75"]), F.lit(labels[2]))
-            .when(v.isNotNull(), F.lit(labels[3])))
-    return users.withColumn(out, tier)
+    return users.withColumn(out, tier_label(column, edges.select("q25", "q50", "q75").first(), cfg))
 
 
 def tier_order(tier="engagement_tier", cfg: ChurnConfig = DEFAULT_CONFIG):

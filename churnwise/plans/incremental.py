@@ -82,11 +82,22 @@ def version_path(store: str, t: _dt.datetime) -> str:
     return f"{store.rstrip('/')}/v={_version(t)}"
 
 
+def stored_folder(spark: SparkSession, store: str, t: _dt.datetime) -> str | None:
+    """The folder of the version merged up to `t`, or None if no merge up to there was completed."""
+    fs, markers = _fs(spark, f"{version_path(store, t)}/*/{COMPLETE}")
+    return min((s.getPath().getParent().toString() for s in fs.globStatus(markers) or []), default=None)
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Make the version in `path` visible to readers."""
+    fs, marker = _fs(spark, f"{path}/{COMPLETE}")
+    fs.create(marker, False).close()
+
+
 def stored_version(spark: SparkSession, store: str, t: _dt.datetime) -> DataFrame | None:
     """The stored table as merged up to `t`, or None if no merge up to there was completed."""
-    fs, markers = _fs(spark, f"{version_path(store, t)}/*/{COMPLETE}")
-    done = sorted(s.getPath().getParent().toString() for s in fs.globStatus(markers) or [])
-    return spark.read.parquet(done[0]) if done else None
+    folder = stored_folder(spark, store, t)
+    return spark.read.parquet(folder) if folder else None
 
 
 def read_version(spark: SparkSession, store: str, t: _dt.datetime) -> DataFrame:
@@ -126,8 +137,7 @@ def merge_batch(spark: SparkSession, base: str, store: str, upto: _dt.datetime,
         *[F.col(f"`{c}`") for c in USER_LEVEL_COLUMNS])
     path = f"{version_path(store, upto)}/{uuid.uuid4().hex}"
     tiered.write.parquet(path)
-    fs, marker = _fs(spark, f"{path}/{COMPLETE}")
-    fs.create(marker, False).close()
+    mark_complete(spark, path)
     return read_version(spark, store, upto)
 
 

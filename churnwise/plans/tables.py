@@ -6,6 +6,7 @@ until an action (write, count, collect) runs it.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,14 @@ from churnwise.operators import quality as qa_ops
 from churnwise.operators import weekly as wk_ops
 from churnwise.plans import users as user_plans
 from churnwise.operators import approx as approx_ops
+from churnwise.operators import reach as reach_ops
 from churnwise.operators import reports as rep_ops
 from churnwise.operators import sequences as seq_ops
 from churnwise.operators import survival as surv_ops
 from churnwise.operators import timelines as time_ops
 from churnwise.operators.promotions import first_promo, promo_code_catalog as _promo_catalog, with_promo_family
-from churnwise.operators.quantiles import checkpointed
+from churnwise.operators.quantiles import checkpointed, ensure_checkpoint_dir
+from churnwise.plans.tier_history import maintain_tier_edges
 from churnwise.sources.exports import strip_prefixes
 from churnwise.sources.exports import load_exports
 
@@ -413,6 +416,24 @@ def reason_theme_classifier(spark: SparkSession, base: str) -> DataFrame:
                                              fun_ops.latest_themes(ex.themes))
 
 
+# ---- tables kept in a store ----
+
+def _new_store(spark: SparkSession, name: str) -> str:
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def rolling_distinct_users(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct readers, subscribers and funnel users over the last 1, 4, 13 and 52 weeks, from a stored weekly table."""
+    ex, path = load_exports(spark, base), _new_store(spark, "weekly-returns")
+    reach_ops.weekly_returns(ex.subscriptions, ex.engagement, ex.cancellations).coalesce(1).write.parquet(path)
+    return reach_ops.rolling_users(spark.read.parquet(path))
+
+
+def engagement_tiers_by_load(spark: SparkSession, base: str) -> DataFrame:
+    """Engagement tier edges after each month's load, and how many users changed tier with it."""
+    return maintain_tier_edges(load_exports(spark, base), _new_store(spark, "tier-edges"))
+
+
 # ---- the whole batch run ----
 
 def run_change_report(spark: SparkSession, base: str, earlier: datetime = datetime(2024, 11, 1),
