@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from churnwise.functions.exprs import rnd, safe_ratio
 from churnwise.operators.funnel import funnel_conversion
 from churnwise.sources.exports import EXPORT_SCHEMAS, clean_metrics, strip_prefixes
-from churnwise.streaming.upserts import current_rows, read_stream, run_to_end, start_upserts
+from churnwise.streaming.upserts import (compact, current_rows, latest_snapshot, read_stream, remove_replaced, run_to_end,
+                                         start_upserts, stored_rows, write_batch_rows, write_snapshot)
 
 
 def _stream(spark, source_root, name, files_per_batch=1):
@@ -42,7 +43,11 @@ def funnel_summary_stream(spark: SparkSession, source_root: str, work_dir: str)
     agg = rows.groupBy("step_number", "user_id").agg(F.count("*").alias("n"))
     table, ckpt = _paths(work_dir, "funnel_summary_stream")
     run_to_end(start_upserts(agg, table, ckpt, "funnel_summary_stream"))
-    state = current_rows(spark, table, ["step_number", "user_id"], FUNNEL_STATE)
+    return funnel_from_state(current_rows(spark, table, ["step_number", "user_id"], FUNNEL_STATE))
+
+
+def funnel_from_state(state: DataFrame) -> DataFrame:
+    """Fold the funnel stream state into the funnel summary columns."""
     steps = state.groupBy("step_number").agg(F.count("user_id").alias("users_reaching_step"),
                                              F.sum("n").cast("long").alias("total_entries"))
     return funnel_conversion(steps)
@@ -135,7 +140,11 @@ def user_churn_state_stream(spark: SparkSession, source_root: str, work_dir: str
         F.max(F.when(~is_state, F.struct("row_seq", "action"))).alias("last_ev"))
     table, ckpt = _paths(work_dir, "user_churn_state_stream")
     run_to_end(start_upserts(agg, table, ckpt, "user_churn_state_stream"))
-    state = current_rows(spark, table, ["user_id", "date_week"], USER_STATE)
+    return users_from_state(current_rows(spark, table, ["user_id", "date_week"], USER_STATE))
+
+
+def users_from_state(state: DataFrame) -> DataFrame:
+    """Fold the states of a subscriber's weeks into one row per subscriber."""
     week = F.col("date_week")
     has_status = week.isNotNull() & F.col("kept.status").isNotNull()
     order = F.struct(week.isNull(), week, F.col("last_ev.row_seq"))
@@ -195,6 +204,14 @@ ALERT_STATE = T.StructType([
 ])
 
 
+ALERT = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("alert_week", T.DateType()),
+                      T.StructField("deepest_step", T.IntegerType())])
+
+
+def _outbox(work_dir: str) -> str:
+    return f"{work_dir.rstrip('/')}/churn_alerts_stream/outbox"
+
+
 def alerts_from_state(state: DataFrame, min_step: int = 3) -> DataFrame:
     """Users whose first deep-funnel week comes before any dated churn."""
     per_user = state.groupBy("user_id").agg(
@@ -226,16 +243,13 @@ def churn_alerts_stream(spark: SparkSession, source_root: str, work_dir: str, mi
     agg = unioned.groupBy("user_id", "date_week").agg(F.max("step").alias("deep_step"),
                                                       F.count_if(F.col("is_churn")).alias("churns"))
     table, ckpt = _paths(work_dir, "churn_alerts_stream")
-    outbox = f"{work_dir.rstrip('/')}/churn_alerts_stream/outbox"
+    outbox = _outbox(work_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        write_batch_rows(batch, table, batch_id)
         due = alerts_from_state(current_rows(spark, table, ["user_id", "date_week"], ALERT_STATE), min_step)
-        if _exists(spark, outbox):
-            sent = (spark.read.schema("user_id long, alert_week date, deepest_step int, batch_id long")
-                    .parquet(outbox).where(F.col("batch_id") < batch_id).select("user_id"))
-            due = due.join(sent, "user_id", "left_anti")
-        due.write.mode("overwrite").parquet(f"{outbox}/batch_id={batch_id}")
+        sent = stored_rows(spark, outbox, ALERT).where(F.col("batch_id") < batch_id).select("user_id")
+        write_batch_rows(due.join(sent, "user_id", "left_anti"), outbox, batch_id)
 
     query = (agg.writeStream.queryName("churn_alerts_stream").outputMode("update")
              .option("checkpointLocation", ckpt).foreachBatch(write_batch).trigger(availableNow=True).start())
@@ -243,7 +257,40 @@ def churn_alerts_stream(spark: SparkSession, source_root: str, work_dir: str, mi
     return alerts_from_state(current_rows(spark, table, ["user_id", "date_week"], ALERT_STATE), min_step)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+# ---------------------------------------------------------------- compaction
+
+#: Per stream: the keys and columns of its stored state, and what makes its result of them.
+RESULTS = {
+    "weekly_summary_stream": (["kind", "date_week", "user_key"], WEEKLY_STATE, weekly_from_state),
+    "funnel_summary_stream": (["step_number", "user_id"], FUNNEL_STATE, funnel_from_state),
+    "user_churn_state_stream": (["user_id", "date_week"], USER_STATE, users_from_state),
+    "weekly_events_watermarked": (["date_week", "action"], EVENT_COUNTS, lambda state: close_weeks(state).drop("closed")),
+    "churn_alerts_stream": (["user_id", "date_week"], ALERT_STATE, alerts_from_state),
+}
+
+
+def compact_stream_tables(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Replace the batches of every stream by one snapshot of its state and one of its result; returns the results' rows.
+
+    Streams go on from there. The alerts already sent are merged as well, so none is sent again.
+    """
+    compact(spark, _outbox(work_dir), ["user_id"], ALERT)
+    counts = []
+    for name, (keys, schema, result) in RESULTS.items():
+        table, _ = _paths(work_dir, name)
+        upto = compact(spark, table, keys, schema)
+        folder = f"{work_dir.rstrip('/')}/{name}/result"
+        before, merged = latest_snapshot(spark, folder)
+        if before is None or merged < upto:
+            write_snapshot(result(current_rows(spark, table, keys, schema)), folder, upto)
+            remove_replaced(spark, [before])
+        counts.append((name, read_result(spark, work_dir, name).count()))
+    return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
+def read_result(spark: SparkSession, work_dir: str, name: str) -> DataFrame:
+    """A stream's result as of the last compaction."""
+    snapshot, _ = latest_snapshot(spark, f"{work_dir.rstrip('/')}/{name}/result")
+    if snapshot is None:
+        raise FileNotFoundError(f"{name} has not been compacted under {work_dir}")
+    return spark.read.parquet(snapshot)

@@ -5,16 +5,40 @@ state survives restarts and lost executors. Each micro-batch's changed rows go
 to `<table>/batch_id=<n>/`, overwritten if the batch is replayed, so a replay
 after a failure writes the same rows again instead of adding them. The current
 table is, per key, the row from the highest batch id.
+
+`compact` merges the batches so far into one snapshot. Readers switch to it the
+moment its marker exists, and from then on read it and later batches only, so
+reading doesn't get slower with time. A replay of a merged batch is ignored.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
+COMPLETE = "_COMPLETE"
+#: Folders that this process wrote. Only these are removed once a snapshot replaces them.
+_written: set[str] = set()
+
+
+def file_system(spark: SparkSession, path: str):
+    """The file system of `path` and the path as it knows it."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+
+
+def write_batch_rows(batch: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Store the changed rows of one micro-batch; a replay replaces them."""
+    path = f"{table_dir}/batch_id={batch_id}"
+    _written.add(path)
+    batch.write.mode("overwrite").parquet(path)
+
+
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = 1) -> DataFrame:
     """A file stream of Parquet parts under `path`, with a declared schema."""
     reader = spark.readStream.schema(schema)
@@ -29,7 +53,7 @@ def start_upserts(aggregated: DataFrame, table_dir: str, checkpoint_dir: str, na
     table_dir = table_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        write_batch_rows(batch, table_dir, batch_id)
 
     writer = (aggregated.writeStream.queryName(name).outputMode("update")
               .option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch))
@@ -44,15 +68,74 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def current_rows(spark: SparkSession, table_dir: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """The latest row per key of an upsert table (empty with `schema` when nothing was written)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(
-        table_dir)
-    values = [f.name for f in schema.fields if f.name not in keys]
+def latest_snapshot(spark: SparkSession, folder: str) -> tuple[str | None, int]:
+    """The newest complete snapshot under `folder` and the last batch in it; None and -1 if there is none."""
+    fs, markers = file_system(spark, f"{folder}/*/{COMPLETE}")
+    name = max((s.getPath().getParent().getName() for s in fs.globStatus(markers) or []), default=None)
+    return (f"{folder}/{name}", int(name.split("-")[0]) - 1) if name else (None, -1)
+
+
+def write_snapshot(rows: DataFrame, folder: str, upto: int) -> str:
+    """Store `rows` as the snapshot of everything up to batch `upto` and make it the one that readers take."""
+    path = f"{folder}/{upto + 1:020d}-{uuid.uuid4().hex}"
+    _written.add(path)
+    rows.write.parquet(path)
+    fs, marker = file_system(rows.sparkSession, f"{path}/{COMPLETE}")
+    fs.create(marker, False).close()
+    return path
+
+
+def _batches(spark: SparkSession, table_dir: str, marker: str = "") -> list[int]:
+    fs, folders = file_system(spark, f"{table_dir}/batch_id=*{marker}")
+    names = [s.getPath().getParent().getName() if marker else s.getPath().getName() for s in fs.globStatus(folders) or []]
+    return sorted(int(name.split("=")[1]) for name in names)
+
+
+def stored_rows(spark: SparkSession, table_dir: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
+    """Every stored version of every key that may be current, with its `batch_id`; with `upto`, of batches up to that."""
+    table_dir = table_dir.rstrip("/")
+    schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    snapshot, merged = latest_snapshot(spark, f"{table_dir}/_snapshots")
+    later = [f"{table_dir}/batch_id={n}" for n in _batches(spark, table_dir) if n > merged and (upto is None or n <= upto)]
+    rows = spark.read.schema(schema).parquet(snapshot) if snapshot else spark.createDataFrame([], schema)
+    if later:
+        batches = spark.read.schema(schema).option("basePath", table_dir).parquet(*later)
+        rows = rows.unionByName(batches) if snapshot else batches
+    return rows
+
+
+def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def current_rows(spark: SparkSession, table_dir: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """The latest row per key of an upsert table (empty with `schema` when nothing was written)."""
+    return _latest(stored_rows(spark, table_dir, schema), keys).drop("batch_id")
+
+
+def compact(spark: SparkSession, table_dir: str, keys: list[str], schema: T.StructType) -> int:
+    """Merge the completely written batches into one snapshot that holds each key once; returns the last batch in it.
+
+    What the snapshot replaces is removed if this process wrote it; folders of earlier processes are no longer read.
+    A reader that had begun before stops with a missing file and can start again; it never sees a mix. Without new
+    batches nothing changes.
+    """
+    table_dir = table_dir.rstrip("/")
+    folder = f"{table_dir}/_snapshots"
+    before, merged = latest_snapshot(spark, folder)
+    upto = max(_batches(spark, table_dir, "/_SUCCESS"), default=-1)
+    if upto <= merged:
+        return merged
+    write_snapshot(_latest(stored_rows(spark, table_dir, schema, upto), keys), folder, upto)
+    remove_replaced(spark, [f"{table_dir}/batch_id={n}" for n in _batches(spark, table_dir) if n <= upto] + [before])
+    return upto
+
+
+def remove_replaced(spark: SparkSession, paths: list[str | None]) -> None:
+    """Remove those of `paths` that this process wrote."""
+    for path in _written.intersection(paths):
+        fs, p = file_system(spark, path)
+        fs.delete(p, True)
+        _written.discard(path)
