@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm.tables import evaluated_once, read, remainder
+from churnwise.llm.tables import evaluated_once, others, read, remainder, unused
 
 UNKNOWN = "und"
 PIECE = 4096
@@ -91,10 +91,11 @@ def with_language(docs: DataFrame, samples: dict[str, bytes], text: str = "text"
         for texts in batches:
             yield pd.DataFrame([own.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "lang_accepted")]
-    found = docs.select(*kept, predict(text).alias("_found"))
-    accepted: Column = (F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= margin)
-    return found.select(*kept, "_found.lang_pred", "_found.score", accepted.alias("lang_accepted"))
+    kept = others(docs.columns, ("lang_pred", "score", "lang_accepted"))
+    name = unused("found", docs.columns)
+    found = docs.select(*kept, predict(text).alias(name))
+    accepted: Column = (F.col(f"{name}.lang_pred") != UNKNOWN) & (F.col(f"{name}.score") >= margin)
+    return found.select(*kept, f"{name}.lang_pred", f"{name}.score", accepted.alias("lang_accepted"))
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:

@@ -26,7 +26,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm.tables import evaluated_once, read, release_memory, sha256, tokenizer_dir
+from churnwise.llm.tables import evaluated_once, others, read, release_memory, sha256, tokenizer_dir, unused
 
 SPACE = "▁"
 #: Units and pairs remembered by a worker before it starts anew.
@@ -180,7 +180,7 @@ def decode(encoded: DataFrame, model_file: str, ids: str = "ids") -> DataFrame:
 
 def token_digests(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """`docs` with `n_tokens` and digests of the ids (little-endian, 32 bits each) and of the text decoded
-    from them, without sending the ids themselves back from the workers."""
+    from them, without sending the ids themselves back from the workers. Existing columns of these names are replaced."""
 
     @evaluated_once
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
@@ -191,7 +191,9 @@ def token_digests(docs: DataFrame, model_file: str, text: str = "text") -> DataF
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
         own.forget()
 
-    return docs.withColumn("tokens", digests(text)).select(*[c for c in docs.columns if c != "tokens"], "tokens.*")
+    name = unused("tokens", docs.columns)
+    kept = others(docs.columns, ("n_tokens", "ids_sha256", "decoded_sha256"))
+    return docs.select(*kept, digests(text).alias(name)).select(*kept, f"{name}.*")
 
 
 def document_tokens(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:

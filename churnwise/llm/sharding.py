@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnwise.llm.tables import read
+from churnwise.llm.tables import others, read
 from churnwise.operators.quantiles import checkpointed
 
 #: Partitions whose rows of the matrix are drawn in one task.
@@ -97,10 +97,11 @@ def shuffled_into_shards(rows: DataFrame, shards: int, seed: int = 0, block_rows
     in the input. An empty table stays empty; fewer rows than shards leave shards empty. Existing columns
     `shard` and `slot` are replaced.
     """
-    kept = [c for c in rows.columns if c not in ("shard", "slot")]
+    kept = others(rows.columns, ("shard", "slot"))
     # The permuted place within a partition is stored, so every later read deals the same rows out the same way.
     content = F.xxhash64(F.lit(seed), *kept)
-    permuted = checkpointed(rows.select(*kept, content.alias("_order")).sortWithinPartitions("_order")
+    # The caller's columns travel in one struct, so no name of theirs can meet one used here.
+    permuted = checkpointed(rows.select(F.struct(*rows.columns).alias("row"), content.alias("_order")).sortWithinPartitions("_order")
                             .withColumn("_at", F.monotonically_increasing_id())
                             .withColumn("_again", F.xxhash64(F.lit(seed + 1), "_order", "_at")))
     partition = F.shiftright("_at", 33)
@@ -134,7 +135,7 @@ def shuffled_into_shards(rows: DataFrame, shards: int, seed: int = 0, block_rows
     dealt = dealt.withColumn("_block", F.size(F.filter("_upto", lambda end: end <= place))).drop("_upto")
     within = F.row_number().over(Window.partitionBy("_block").orderBy("_again", "_at")) - 1
     start = F.element_at(F.lit(starts).cast("array<bigint>"), F.col("_block") + 1)
-    return dealt.select(*kept, F.floor(F.col("_block") / per).cast("int").alias("shard"), (start + within).alias("slot"))
+    return dealt.select(*[F.col("row")[c].alias(c) for c in kept], F.floor(F.col("_block") / per).cast("int").alias("shard"), (start + within).alias("slot"))
 
 
 def document_shards(spark: SparkSession, base: str, shards: int = 24) -> DataFrame:

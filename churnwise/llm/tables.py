@@ -31,6 +31,19 @@ def remainder(column: str, divisor: int):
     return F.crc32(F.col(column).cast("string").cast("binary")) % F.lit(divisor)
 
 
+def others(columns: list[str], new: tuple[str, ...]) -> list[str]:
+    """Those of `columns` that no column in `new` replaces; names are compared as Spark does, without regard to case."""
+    replaced = {c.lower() for c in new}
+    return [c for c in columns if c.lower() not in replaced]
+
+
+def unused(name: str, columns: list[str]) -> str:
+    """`name`, lengthened until none of `columns` bears it."""
+    while others([name], tuple(columns)) == []:
+        name += "_"
+    return name
+
+
 def evaluated_once(function):
     """A column function that Spark computes once for each row.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnwise.llm.tables import read
+from churnwise.llm.tables import others, read
 
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
@@ -77,8 +77,9 @@ def judged_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: s
     `rules` has the columns host, path and verdict; rows with a null are ignored. Pages without a fitting rule
     get the `default` verdict. Existing columns of these names are replaced.
     """
-    kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    found = with_url_parts(pages.withColumn("_url", F.col(url)).select(*kept, "_url"), "_url").drop("_url")
+    # The caller's columns travel in one struct, so no name of theirs can meet one of the sweep's.
+    kept = others(pages.columns, ("host", "path", "rule", "verdict"))
+    found = with_url_parts(pages.select(F.struct(*pages.columns).alias("page"), F.col(url).alias("url"))).drop("url")
     labels = F.split("host", r"\.")
     found = found.withColumns({"_key": F.concat(F.array_join(F.reverse(labels), "."), F.lit(".")),
                                "_length": F.lit(0), "rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
@@ -89,7 +90,7 @@ def judged_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: s
         part = rules.where(F.pmod(F.xxhash64("host", "path"), F.lit(blocks)) == block) if blocks > 1 else rules
         shared = pages.sparkSession.sparkContext.broadcast([tuple(r) for r in part.collect()])
         found = found.mapInArrow(_sweep(shared), T.StructType([T.StructField(f.name, f.dataType) for f in found.schema]))
-    return found.select(*kept, "host", "path", "rule", "verdict")
+    return found.select(*[F.col("page")[c].alias(c) for c in kept], "host", "path", "rule", "verdict")
 
 
 def _sweep(shared):
