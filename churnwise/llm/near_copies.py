@@ -2,8 +2,8 @@
 
 Two documents link when they share 75 % of the shingles of both together. Finding all
 documents that share at least T shingles with a given one is a T-occurrence search over
-inverted lists: short lists are merged in order through a heap, the long ones are only
-probed by binary search for what the merge brought up (DivideSkip).
+inverted lists: short lists are merged by counting, the long ones are only probed by binary
+search for what the merge brought up often enough (DivideSkip).
 
 The search runs on groups of documents that can link at all, found exactly and without
 pairs of documents:
@@ -19,9 +19,7 @@ A group is searched in blocks of bounded size, each pair of blocks once.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -34,8 +32,8 @@ from churnwise.llm.tables import evaluated_once, read, windows
 from churnwise.operators.quantiles import checkpointed
 
 WORDS = 5
-#: Documents of one group that a task searches together, and sets whose ids may be sent to every task.
-BLOCK, BROADCAST = 4096, 1_000_000
+#: Shingles of one group in a block, of which a task searches two together, and sets whose ids may be sent to every task.
+BLOCK, BROADCAST = 1 << 19, 1_000_000
 #: Documents whose shingles a worker holds at a time.
 ROWS = 256
 #: Share of its shingles, rounded up, by which a set's sample exceeds the least one that could prove anything.
@@ -82,11 +80,17 @@ class OverlapSearch:
     def __init__(self, sets: list[np.ndarray]):
         self.sets = sets
         self.sizes = np.array([len(s) for s in sets])
+        self.ends = np.cumsum(self.sizes)
         codes, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), self.sizes)
         order = np.argsort(codes, kind="stable")
-        self.owners = owners[order]
-        starts = np.flatnonzero(np.r_[True, np.diff(codes[order]) != 0])
-        self.codes, self.bounds = codes[order][starts], np.r_[starts, len(codes)]
+        codes, self.owners = codes[order], owners[order]
+        first = np.r_[True, codes[1:] != codes[:-1]]
+        starts = np.flatnonzero(first)[np.cumsum(first) - 1]
+        #: Lists one after another, each in the order of its documents, so one binary search finds a document in any list.
+        self.entries = starts * len(sets) + self.owners
+        #: For each shingle of each set: where its list starts, and the set's own place in it.
+        self.start, self.place = np.empty_like(order), np.empty_like(order)
+        self.start[order], self.place[order] = starts, np.arange(len(order))
         self.group = np.arange(len(sets))
 
     def links(self, a: int, b: int, overlap: int) -> bool:
@@ -98,27 +102,28 @@ class OverlapSearch:
 
     def search(self, query: int) -> None:
         """Join the query with every earlier set that it links to, unless they are joined already."""
-        at = np.searchsorted(self.codes, self.sets[query])
-        lists = [self.owners[i:j] for i, j in zip(self.bounds[at], self.bounds[at + 1]) if j - i > 1]
-        lists = [part for s in lists if len(part := s[: np.searchsorted(s, query)])]
+        own = slice(self.ends[query] - self.sizes[query], self.ends[query])
+        start, length = self.start[own], self.place[own] - self.start[own]  # of the lists up to the query
         needed = int(least_overlap(self.sizes[query]))
-        if len(lists) < needed:
+        if np.count_nonzero(length) < needed:
             return
-        lists.sort(key=len)
-        first = int(lists[0][0])  # most copies link to the first of their kind, which spares the search among the others
+        order = np.argsort(length, kind="stable")
+        order = order[np.searchsorted(length[order], 1) :]
+        start, length = start[order], length[order]
+        first = int(self.owners[start[0]])  # most copies link to the first of their kind, which spares the search among the others
         if self.links(query, first, len(np.intersect1d(self.sets[query], self.sets[first], assume_unique=True))):
             self.join(query, first)
-        joined = self.group[query]
-        lists = sorted((part for s in lists if len(part := s[self.group[s] != joined])), key=len)
-        long = needed - 1
-        short, long = lists[: max(0, len(lists) - long)], lists[max(0, len(lists) - long) :]
-        found = [(doc, sum(1 for _ in same)) for doc, same in groupby(heapq.merge(*[s.tolist() for s in short]))]
-        if not found:
+        long = needed // len(self.sets).bit_length()  # a probe costs more than an entry to merge, the more so the longer the lists
+        short = len(start) - long
+        ends = np.cumsum(length[:short])
+        merged = self.owners[np.arange(ends[-1]) + np.repeat(start[:short] - ends + length[:short], length[:short])]
+        overlap = np.bincount(merged)
+        overlap[self.group[: len(overlap)] == self.group[query]] = 0
+        docs = np.flatnonzero(overlap >= needed - long)
+        if not len(docs):
             return
-        docs, overlap = (np.array(x) for x in zip(*found))
-        for s in long:
-            place = np.minimum(np.searchsorted(s, docs), len(s) - 1)
-            overlap += s[place] == docs
+        probes = start[short:, None] * len(self.sets) + docs
+        overlap = overlap[docs] + (self.entries[np.searchsorted(self.entries, probes) % len(self.entries)] == probes).sum(axis=0)
         for doc in docs[self.links(query, docs, overlap)]:
             if self.group[doc] != self.group[query]:
                 self.join(query, doc)
@@ -175,12 +180,13 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     groups = _groups(sets)
     groups = groups.unionByName(groups.select(F.col("component").alias("id"), "component").distinct())
 
-    blocks = F.ceil(F.count("*").over(Window.partitionBy("component")) / BLOCK)
-    placed = sets.join(groups, "id").select("id", "codes", "component", blocks.alias("blocks"))
+    blocks = F.ceil(F.sum("n") / BLOCK).alias("blocks")
+    members = groups.join(sets.select("id", "n").join(groups, "id").groupBy("component").agg(blocks), "component")
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-                        lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
-    placed = placed.select("component", "id", "codes", F.explode(pairs).alias("pair"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: (other != own) | (F.col("blocks") == 1))
+    pairs = F.transform(others, lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
+    placed = sets.join(members.select("component", "id", pairs.alias("pairs")), "id")
+    placed = placed.select("component", "id", "codes", F.explode("pairs").alias("pair"))
     links = placed.groupBy("component", "pair").applyInPandas(_search_block, "a long, b long")
 
     found = components(links)

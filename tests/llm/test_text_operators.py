@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -15,13 +16,13 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from churnwise.llm import chat, extraction, ppm, sharding
+from churnwise.llm import chat, extraction, near_copies, ppm, sharding
 from churnwise.llm.components import components
 from churnwise.llm.decontamination import find_benchmark_items, hit_passages, without_passages
 from churnwise.llm.html_blocks import leaf_blocks
 from churnwise.llm.language import language_samples, with_language
 from churnwise.llm.lm_scoring import scored_documents
-from churnwise.llm.near_copies import near_copy_groups
+from churnwise.llm.near_copies import OverlapSearch, near_copy_groups
 from churnwise.llm.quality import judged, measured, word_counts
 from churnwise.llm.sentencepiece_codec import decode, encode
 from churnwise.llm.url_rules import judged_urls
@@ -67,6 +68,24 @@ def test_near_copies_equal_brute_force(spark, docs, texts):
     assert near_copy_groups(docs.limit(0)).count() == 0
 
 
+def test_groups_of_many_blocks_equal_brute_force(spark, docs, texts, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 500)
+    test_near_copies_equal_brute_force(spark, docs, texts)
+
+
+def test_a_large_group_is_searched_in_seconds():
+    rng = np.random.default_rng(5)
+    common = rng.integers(0, 1 << 60, 400)
+    # Half of the sets link to each other; the others share about 70 % of their shingles with every set but link to none.
+    sets = [np.unique(np.r_[common[rng.random(400) < share], rng.integers(0, 1 << 60, own)]) for share, own in [(0.99, 2), (0.82, 72)] * 400]
+    start = time.process_time()
+    search = OverlapSearch(sets)
+    for query in range(1, len(sets)):
+        search.search(query)
+    assert time.process_time() - start < 6
+    assert not search.group[::2].any() and len(set(search.group[1::2])) == 400
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r["id"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
