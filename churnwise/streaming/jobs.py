@@ -4,8 +4,10 @@ Each job reads the exports under `source_root/<table>/` as file streams with
 declared schemas (new Parquet parts arrive as rows land), keeps its state in
 `work_dir`, and returns the current table computed from that state. Running a
 job again after a stop resumes from its checkpoint: no row is counted twice or
-missed, because file-stream offsets and aggregation state are committed
-together and each micro-batch's output is written idempotently.
+missed, because a micro-batch that wasn't committed is read again from the same
+files and replaces what it had stored.
+
+`files_per_batch` is how many new files of each export a micro-batch takes.
 """
 
 from __future__ import annotations
@@ -17,33 +19,39 @@ from pyspark.sql import types as T
 from churnwise.functions.exprs import rnd, safe_ratio
 from churnwise.operators.funnel import funnel_conversion
 from churnwise.sources.exports import EXPORT_SCHEMAS, clean_metrics, strip_prefixes
-from churnwise.streaming.upserts import (compact, current_rows, latest_snapshot, read_stream, remove_replaced, run_to_end,
+from churnwise.streaming.upserts import (Folds, compact, current_rows, latest_snapshot, read_stream, remove_replaced, run_to_end,
                                          start_upserts, stored_rows, write_batch_rows, write_snapshot)
 
 
-def _stream(spark, source_root, name, files_per_batch=1):
+def _stream(spark, source_root, name, files_per_batch):
     return strip_prefixes(read_stream(spark, f"{source_root.rstrip('/')}/{name}", EXPORT_SCHEMAS[name],
                                       files_per_batch))
 
 
 def _paths(work_dir: str, name: str):
     w = work_dir.rstrip("/")
-    return f"{w}/{name}/table", f"{w}/{name}/_checkpoint"
+    return f"{w}/{name}/table", f"{w}/{name}/_progress"
+
+
+def _keep(spark: SparkSession, rows: DataFrame, work_dir: str, name: str, after_batch=None) -> DataFrame:
+    """Fold all new rows of a stream into its stored state; returns the whole state."""
+    keys, schema, folds, _ = RESULTS[name]
+    table, progress = _paths(work_dir, name)
+    run_to_end(start_upserts(rows.select(*schema.fieldNames()), table, progress, name, keys, folds, after_batch))
+    return current_rows(spark, table, keys, schema, folds)
 
 
 # ---------------------------------------------------------------- funnel summary
 
 FUNNEL_STATE = T.StructType([T.StructField("step_number", T.IntegerType()), T.StructField("user_id", T.LongType()),
                              T.StructField("n", T.LongType())])
+FUNNEL_FOLDS: Folds = {"n": F.sum}
 
 
-def funnel_summary_stream(spark: SparkSession, source_root: str, work_dir: str) -> DataFrame:
+def funnel_summary_stream(spark: SparkSession, source_root: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The funnel summary kept from the funnel export read as a stream; distinct users exact."""
-    rows = _stream(spark, source_root, "cancel_funnel").where(F.col("step_number").isNotNull())
-    agg = rows.groupBy("step_number", "user_id").agg(F.count("*").alias("n"))
-    table, ckpt = _paths(work_dir, "funnel_summary_stream")
-    run_to_end(start_upserts(agg, table, ckpt, "funnel_summary_stream"))
-    return funnel_from_state(current_rows(spark, table, ["step_number", "user_id"], FUNNEL_STATE))
+    rows = _stream(spark, source_root, "cancel_funnel", files_per_batch).where(F.col("step_number").isNotNull())
+    return funnel_from_state(_keep(spark, rows.withColumn("n", F.lit(1).cast("long")), work_dir, "funnel_summary_stream"))
 
 
 def funnel_from_state(state: DataFrame) -> DataFrame:
@@ -63,19 +71,20 @@ WEEKLY_STATE = T.StructType([
     T.StructField("churn", T.LongType()), T.StructField("rows", T.LongType()),
     T.StructField("et_sum", T.DoubleType()), T.StructField("et_n", T.LongType()),
 ])
+WEEKLY_FOLDS: Folds = {"kept": F.min, "churn": F.sum, "rows": F.sum, "et_sum": F.sum, "et_n": F.sum}
 
 
-def weekly_summary_stream(spark: SparkSession, source_root: str, work_dir: str) -> DataFrame:
+def weekly_summary_stream(spark: SparkSession, source_root: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Weekly status counts, churn events, funnel users and engagement kept from three streams.
 
-    The three streams are unioned into one shape and folded by a single
-    streaming aggregation keyed by (kind, week, user key): state rows keep the
+    The three streams are unioned into one shape and folded
+    by (kind, week, user key): state rows keep the
     lowest row_seq per user-week even when it arrives later; events and metrics
     are counted per week; funnel rows per user-week give exact distinct users.
     """
-    subs = _stream(spark, source_root, "churners").where(F.col("date_week").isNotNull())
-    met = clean_metrics(_stream(spark, source_root, "metrics")).where(F.col("date_week").isNotNull())
-    fun = _stream(spark, source_root, "cancel_funnel").where(
+    subs = _stream(spark, source_root, "churners", files_per_batch).where(F.col("date_week").isNotNull())
+    met = clean_metrics(_stream(spark, source_root, "metrics", files_per_batch)).where(F.col("date_week").isNotNull())
+    fun = _stream(spark, source_root, "cancel_funnel", files_per_batch).where(
         F.col("date_week").isNotNull() & F.col("step_number").isNotNull())
     none_l, none_s, none_d = F.lit(None).cast("long"), F.lit(None).cast("string"), F.lit(None).cast("double")
     shape = ["kind", "date_week", "user_key", "row_seq", "status", "is_churn", "et"]
@@ -93,13 +102,11 @@ def weekly_summary_stream(spark: SparkSession, source_root: str, work_dir: str)
                          F.col("engaged_time_per_user").alias("et"))
     unioned = state_rows.select(*shape).unionByName(events.select(*shape)).unionByName(
         funnel.select(*shape)).unionByName(metrics.select(*shape))
-    agg = unioned.groupBy("kind", "date_week", "user_key").agg(
-        F.min(F.when(F.col("kind") == "state", F.struct("row_seq", "status"))).alias("kept"),
-        F.count_if(F.col("is_churn")).alias("churn"), F.count("*").alias("rows"),
-        F.sum("et").alias("et_sum"), F.count("et").alias("et_n"))
-    table, ckpt = _paths(work_dir, "weekly_summary_stream")
-    run_to_end(start_upserts(agg, table, ckpt, "weekly_summary_stream"))
-    return weekly_from_state(current_rows(spark, table, ["kind", "date_week", "user_key"], WEEKLY_STATE))
+    rows = unioned.select(
+        "kind", "date_week", "user_key", F.when(F.col("kind") == "state", F.struct("row_seq", "status")).alias("kept"),
+        F.col("is_churn").cast("long").alias("churn"), F.lit(1).cast("long").alias("rows"),
+        F.col("et").alias("et_sum"), F.col("et").isNotNull().cast("long").alias("et_n"))
+    return weekly_from_state(_keep(spark, rows, work_dir, "weekly_summary_stream"))
 
 
 def weekly_from_state(state: DataFrame) -> DataFrame:
@@ -128,19 +135,19 @@ USER_STATE = T.StructType([
     T.StructField("last_ev", T.StructType([T.StructField("row_seq", T.LongType()),
                                            T.StructField("action", T.StringType())])),
 ])
+USER_FOLDS: Folds = {"kept": F.min, "churn_rows": F.sum, "last_ev": F.max}
 
 
-def user_churn_state_stream(spark: SparkSession, source_root: str, work_dir: str) -> DataFrame:
+def user_churn_state_stream(spark: SparkSession, source_root: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Latest status, first churn and last action per subscriber, kept from the subscription stream."""
-    subs = _stream(spark, source_root, "churners").where(F.col("user_id").isNotNull())
+    subs = _stream(spark, source_root, "churners", files_per_batch).where(F.col("user_id").isNotNull())
     is_state = F.col("action").isNull()
-    agg = subs.groupBy("user_id", "date_week").agg(
-        F.min(F.when(is_state, F.struct("row_seq", F.col("subscription_status").alias("status")))).alias("kept"),
-        F.count_if(F.col("action") == "Churn").alias("churn_rows"),
-        F.max(F.when(~is_state, F.struct("row_seq", "action"))).alias("last_ev"))
-    table, ckpt = _paths(work_dir, "user_churn_state_stream")
-    run_to_end(start_upserts(agg, table, ckpt, "user_churn_state_stream"))
-    return users_from_state(current_rows(spark, table, ["user_id", "date_week"], USER_STATE))
+    rows = subs.select(
+        "user_id", "date_week",
+        F.when(is_state, F.struct("row_seq", F.col("subscription_status").alias("status"))).alias("kept"),
+        F.col("action").eqNullSafe("Churn").cast("long").alias("churn_rows"),
+        F.when(~is_state, F.struct("row_seq", "action")).alias("last_ev"))
+    return users_from_state(_keep(spark, rows, work_dir, "user_churn_state_stream"))
 
 
 def users_from_state(state: DataFrame) -> DataFrame:
@@ -163,6 +170,7 @@ EVENT_COUNTS = T.StructType([
     T.StructField("events", T.LongType()), T.StructField("late_dropped", T.LongType()),
     T.StructField("newest_load", T.TimestampNTZType()),
 ])
+EVENT_FOLDS: Folds = {"events": F.sum, "late_dropped": F.sum, "newest_load": F.max}
 
 
 def close_weeks(counts: DataFrame, allowance_days: int = 35) -> DataFrame:
@@ -184,16 +192,14 @@ def weekly_event_counts(spark: SparkSession, source_root: str, work_dir: str, al
     ev = _stream(spark, source_root, "churners", files_per_batch).where(
         F.col("action").isNotNull() & F.col("date_week").isNotNull())
     on_time = F.col("loaded_at") <= F.col("date_week").cast("timestamp_ntz") + F.make_dt_interval(F.lit(allowance_days))
-    counted = ev.groupBy("date_week", "action").agg(
-        F.count_if(on_time).alias("events"), F.count_if(~on_time).alias("late_dropped"), F.max("loaded_at").alias("newest_load"))
-    table, ckpt = _paths(work_dir, "weekly_events_watermarked")
-    run_to_end(start_upserts(counted, table, ckpt, "weekly_events_watermarked"))
-    return close_weeks(current_rows(spark, table, ["date_week", "action"], EVENT_COUNTS), allowance_days)
+    rows = ev.select("date_week", "action", F.coalesce(on_time, F.lit(False)).cast("long").alias("events"),
+                     F.coalesce(~on_time, F.lit(False)).cast("long").alias("late_dropped"), F.col("loaded_at").alias("newest_load"))
+    return close_weeks(_keep(spark, rows, work_dir, "weekly_events_watermarked"), allowance_days)
 
 
-def weekly_events_watermarked(spark: SparkSession, source_root: str, work_dir: str) -> DataFrame:
+def weekly_events_watermarked(spark: SparkSession, source_root: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The counts of `weekly_event_counts` so far."""
-    return weekly_event_counts(spark, source_root, work_dir).drop("closed")
+    return weekly_event_counts(spark, source_root, work_dir, files_per_batch=files_per_batch).drop("closed")
 
 
 # ---------------------------------------------------------------- retention alerts
@@ -202,10 +208,12 @@ ALERT_STATE = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("date_week", T.DateType()),
     T.StructField("deep_step", T.IntegerType()), T.StructField("churns", T.LongType()),
 ])
+ALERT_FOLDS: Folds = {"deep_step": F.max, "churns": F.sum}
 
 
 ALERT = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("alert_week", T.DateType()),
                       T.StructField("deepest_step", T.IntegerType())])
+SENT_FOLDS: Folds = {"alert_week": F.min, "deepest_step": F.max}
 
 
 def _outbox(work_dir: str) -> str:
@@ -224,48 +232,40 @@ def alerts_from_state(state: DataFrame, min_step: int = 3) -> DataFrame:
             .join(at_week, ["user_id", "alert_week"]).select("user_id", "alert_week", "deepest_step"))
 
 
-def churn_alerts_stream(spark: SparkSession, source_root: str, work_dir: str, min_step: int = 3) -> DataFrame:
+def churn_alerts_stream(spark: SparkSession, source_root: str, work_dir: str, min_step: int = 3,
+                        files_per_batch: int = 1) -> DataFrame:
     """Alert once per subscriber who reaches a deep funnel step before any churn.
 
     Each micro-batch also appends the alerts that became due in it to
     `<work_dir>/churn_alerts_stream/outbox/batch_id=<n>`, skipping users
     alerted in earlier batches, so outreach sees every alert exactly once.
     """
-    fun = _stream(spark, source_root, "cancel_funnel").where(
+    fun = _stream(spark, source_root, "cancel_funnel", files_per_batch).where(
         F.col("user_id").isNotNull() & F.col("date_week").isNotNull() & (F.col("step_number") >= min_step))
-    churn = _stream(spark, source_root, "churners").where(
+    churn = _stream(spark, source_root, "churners", files_per_batch).where(
         F.col("user_id").isNotNull() & F.col("date_week").isNotNull() & (F.col("action") == "Churn"))
-    shape = ["user_id", "date_week", "step", "is_churn"]
-    unioned = fun.select("user_id", "date_week", F.col("step_number").alias("step"),
-                         F.lit(False).alias("is_churn")).select(*shape).unionByName(
-        churn.select("user_id", "date_week", F.lit(None).cast("int").alias("step"),
-                     F.lit(True).alias("is_churn")).select(*shape))
-    agg = unioned.groupBy("user_id", "date_week").agg(F.max("step").alias("deep_step"),
-                                                      F.count_if(F.col("is_churn")).alias("churns"))
-    table, ckpt = _paths(work_dir, "churn_alerts_stream")
-    outbox = _outbox(work_dir)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_rows(batch, table, batch_id)
-        due = alerts_from_state(current_rows(spark, table, ["user_id", "date_week"], ALERT_STATE), min_step)
-        sent = stored_rows(spark, outbox, ALERT).where(F.col("batch_id") < batch_id).select("user_id")
-        write_batch_rows(due.join(sent, "user_id", "left_anti"), outbox, batch_id)
-
-    query = (agg.writeStream.queryName("churn_alerts_stream").outputMode("update")
-             .option("checkpointLocation", ckpt).foreachBatch(write_batch).trigger(availableNow=True).start())
-    run_to_end(query)
-    return alerts_from_state(current_rows(spark, table, ["user_id", "date_week"], ALERT_STATE), min_step)
+    rows = fun.select("user_id", "date_week", F.col("step_number").alias("deep_step"), F.lit(0).cast("long").alias("churns")).unionByName(
+        churn.select("user_id", "date_week", F.lit(None).cast("int").alias("deep_step"), F.lit(1).cast("long").alias("churns")))
+    name, outbox = "churn_alerts_stream", _outbox(work_dir)
+    table, _ = _paths(work_dir, name)
+
+    def send_due(batch_id: int) -> None:
+        state = current_rows(spark, table, ["user_id", "date_week"], ALERT_STATE, ALERT_FOLDS)
+        sent = stored_rows(spark, outbox, ALERT, batch_id - 1).select("user_id")
+        write_batch_rows(alerts_from_state(state, min_step).join(sent, "user_id", "left_anti"), outbox, batch_id)
+
+    return alerts_from_state(_keep(spark, rows, work_dir, name, send_due), min_step)
 
 
 # ---------------------------------------------------------------- compaction
 
-#: Per stream: the keys and columns of its stored state, and what makes its result of them.
+#: Per stream: the keys and columns of its stored state, how rows of a key are folded, and what makes its result of them.
 RESULTS = {
-    "weekly_summary_stream": (["kind", "date_week", "user_key"], WEEKLY_STATE, weekly_from_state),
-    "funnel_summary_stream": (["step_number", "user_id"], FUNNEL_STATE, funnel_from_state),
-    "user_churn_state_stream": (["user_id", "date_week"], USER_STATE, users_from_state),
-    "weekly_events_watermarked": (["date_week", "action"], EVENT_COUNTS, lambda state: close_weeks(state).drop("closed")),
-    "churn_alerts_stream": (["user_id", "date_week"], ALERT_STATE, alerts_from_state),
+    "weekly_summary_stream": (["kind", "date_week", "user_key"], WEEKLY_STATE, WEEKLY_FOLDS, weekly_from_state),
+    "funnel_summary_stream": (["step_number", "user_id"], FUNNEL_STATE, FUNNEL_FOLDS, funnel_from_state),
+    "user_churn_state_stream": (["user_id", "date_week"], USER_STATE, USER_FOLDS, users_from_state),
+    "weekly_events_watermarked": (["date_week", "action"], EVENT_COUNTS, EVENT_FOLDS, lambda state: close_weeks(state).drop("closed")),
+    "churn_alerts_stream": (["user_id", "date_week"], ALERT_STATE, ALERT_FOLDS, alerts_from_state),
 }
 
 
@@ -274,15 +274,15 @@ def compact_stream_tables(spark: SparkSession, work_dir: str) -> DataFrame:
 
     Streams go on from there. The alerts already sent are merged as well, so none is sent again.
     """
-    compact(spark, _outbox(work_dir), ["user_id"], ALERT)
+    compact(spark, _outbox(work_dir), ["user_id"], ALERT, SENT_FOLDS)
     counts = []
-    for name, (keys, schema, result) in RESULTS.items():
+    for name, (keys, schema, folds, result) in RESULTS.items():
         table, _ = _paths(work_dir, name)
-        upto = compact(spark, table, keys, schema)
+        upto = compact(spark, table, keys, schema, folds)
         folder = f"{work_dir.rstrip('/')}/{name}/result"
         before, merged = latest_snapshot(spark, folder)
         if before is None or merged < upto:
-            write_snapshot(result(current_rows(spark, table, keys, schema)), folder, upto)
+            write_snapshot(result(current_rows(spark, table, keys, schema, folds)), folder, upto)
             remove_replaced(spark, [before])
         counts.append((name, read_result(spark, work_dir, name).count()))
     return spark.createDataFrame(counts, "table_name string, rows bigint")

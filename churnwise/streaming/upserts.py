@@ -1,10 +1,10 @@
-"""Keyed upsert tables maintained by streaming aggregations.
+"""Keyed tables kept up to date by streams.
 
-A streaming aggregation runs in update mode with a checkpoint folder, so its
-state survives restarts and lost executors. Each micro-batch's changed rows go
-to `<table>/batch_id=<n>/`, overwritten if the batch is replayed, so a replay
-after a failure writes the same rows again instead of adding them. The current
-table is, per key, the row from the highest batch id.
+Each micro-batch is folded to one row per key, which goes to `<table>/batch_id=<n>/`,
+overwritten if the batch is replayed, so a replay after a failure writes the same rows
+again instead of adding them. The current table folds the rows of all batches once more.
+The stored batches are the whole state, so no executor has to hold or rewrite the keys
+that a batch doesn't touch.
 
 `compact` merges the batches so far into one snapshot. Readers switch to it the
 moment its marker exists, and from then on read it and later batches only, so
@@ -14,14 +14,16 @@ reading doesn't get slower with time. A replay of a merged batch is ignored.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
 COMPLETE = "_COMPLETE"
+#: Per value column, the aggregate that folds the rows of a key. Folding folded rows again must give the same.
+Folds = dict[str, Callable[[str], Column]]
 #: Folders that this process wrote. Only these are removed once a snapshot replaces them.
 _written: set[str] = set()
 
@@ -33,7 +35,7 @@ def file_system(spark: SparkSession, path: str):
 
 
 def write_batch_rows(batch: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Store the changed rows of one micro-batch; a replay replaces them."""
+    """Store the rows of one micro-batch; a replay replaces them."""
     path = f"{table_dir}/batch_id={batch_id}"
     _written.add(path)
     batch.write.mode("overwrite").parquet(path)
@@ -47,16 +49,22 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return reader.parquet(path)
 
 
-def start_upserts(aggregated: DataFrame, table_dir: str, checkpoint_dir: str, name: str,
-                  available_now: bool = True) -> StreamingQuery:
-    """Start writing a streaming aggregation's updated rows into a keyed upsert table."""
+def folded(rows: DataFrame, keys: list[str], folds: Folds) -> DataFrame:
+    """One row per key."""
+    return rows.groupBy(*keys).agg(*[fold(c).alias(c) for c, fold in folds.items()])
+
+
+def start_upserts(rows: DataFrame, table_dir: str, checkpoint_dir: str, name: str, keys: list[str], folds: Folds,
+                  after_batch: Callable[[int], None] | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start folding a stream of rows into a keyed table; `after_batch` runs once a batch is stored."""
     table_dir = table_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_rows(batch, table_dir, batch_id)
+        write_batch_rows(folded(batch, keys, folds), table_dir, batch_id)
+        if after_batch:
+            after_batch(batch_id)
 
-    writer = (aggregated.writeStream.queryName(name).outputMode("update")
-              .option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch))
+    writer = rows.writeStream.queryName(name).option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -92,30 +100,23 @@ def _batches(spark: SparkSession, table_dir: str, marker: str = "") -> list[int]
 
 
 def stored_rows(spark: SparkSession, table_dir: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
-    """Every stored version of every key that may be current, with its `batch_id`; with `upto`, of batches up to that."""
+    """The stored rows of the newest snapshot and all later batches; with `upto`, of batches up to that."""
     table_dir = table_dir.rstrip("/")
-    schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     snapshot, merged = latest_snapshot(spark, f"{table_dir}/_snapshots")
     later = [f"{table_dir}/batch_id={n}" for n in _batches(spark, table_dir) if n > merged and (upto is None or n <= upto)]
     rows = spark.read.schema(schema).parquet(snapshot) if snapshot else spark.createDataFrame([], schema)
     if later:
-        batches = spark.read.schema(schema).option("basePath", table_dir).parquet(*later)
+        batches = spark.read.schema(schema).parquet(*later)
         rows = rows.unionByName(batches) if snapshot else batches
     return rows
 
 
-def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
-    values = [c for c in rows.columns if c not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-
-
-def current_rows(spark: SparkSession, table_dir: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """The latest row per key of an upsert table (empty with `schema` when nothing was written)."""
-    return _latest(stored_rows(spark, table_dir, schema), keys).drop("batch_id")
+def current_rows(spark: SparkSession, table_dir: str, keys: list[str], schema: T.StructType, folds: Folds) -> DataFrame:
+    """The current row per key of a keyed table (empty with `schema` when nothing was written)."""
+    return folded(stored_rows(spark, table_dir, schema), keys, folds)
 
 
-def compact(spark: SparkSession, table_dir: str, keys: list[str], schema: T.StructType) -> int:
+def compact(spark: SparkSession, table_dir: str, keys: list[str], schema: T.StructType, folds: Folds) -> int:
     """Merge the completely written batches into one snapshot that holds each key once; returns the last batch in it.
 
     What the snapshot replaces is removed if this process wrote it; folders of earlier processes are no longer read.
@@ -128,7 +129,7 @@ def compact(spark: SparkSession, table_dir: str, keys: list[str], schema: T.Stru
     upto = max(_batches(spark, table_dir, "/_SUCCESS"), default=-1)
     if upto <= merged:
         return merged
-    write_snapshot(_latest(stored_rows(spark, table_dir, schema, upto), keys), folder, upto)
+    write_snapshot(folded(stored_rows(spark, table_dir, schema, upto), keys, folds), folder, upto)
     remove_replaced(spark, [f"{table_dir}/batch_id={n}" for n in _batches(spark, table_dir) if n <= upto] + [before])
     return upto
 
