@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.config import NULL_TOKENS
+from churnwise.operators.quantiles import checkpointed
 from churnwise.sources.exports import EXPORT_SCHEMAS, Exports, strip_prefixes
 
 # Exports with free text that may hold quoted line breaks; only these are read
@@ -166,27 +167,52 @@ def expected_from_source(source: DataFrame, name: str) -> DataFrame:
     return strip_prefixes(source.select(*cols))
 
 
+#: Groups of rows whose checksums are compared.
+GROUPS = 1 << 12
+
+
+def _checksums(rows: DataFrame) -> DataFrame:
+    """`rows` with their `group` and four numbers of 32 bits that tell different rows apart."""
+    # Hashes pass over nulls, so where they are counts as well.
+    values = [F.col(c) for c in rows.columns] + [F.col(c).isNull() for c in rows.columns]
+    hashes = rows.select("*", F.xxhash64(F.lit(1), *values).alias("_a"), F.xxhash64(F.lit(2), *values).alias("_b"))
+    halves = [half for h in ("_a", "_b") for half in (F.col(h).bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(h, 32))]
+    return hashes.select(*rows.columns, F.pmod("_a", F.lit(GROUPS)).alias("group"), *[h.alias(f"sum{i}") for i, h in enumerate(halves)])
+
+
+def differing_rows(got: DataFrame, want: DataFrame) -> tuple[int, int]:
+    """How many rows `got` has, and how many of either side the other lacks, whichever are more; repeats count.
+
+    Rows are dealt into groups by their content, and only groups whose checksums differ are compared row by row, so
+    equal tables are read once and hardly shuffled.
+    """
+    got, want = _checksums(got), _checksums(want)
+    sums = [f"sum{i}" for i in range(4)]
+    signed = got.select("group", F.lit(1).alias("side"), *sums).unionByName(
+        want.select("group", F.lit(-1).alias("side"), *[(-F.col(c)).alias(c) for c in sums]))
+    groups = checkpointed(signed.groupBy("group").agg(
+        F.count_if(F.col("side") == 1).alias("rows"), *[F.sum(c).alias(c) for c in ("side", *sums)]))
+    n_rows = groups.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    unequal = groups.where(" or ".join(f"{c} <> 0" for c in ("side", *sums))).select("group")
+    if unequal.isEmpty():
+        return n_rows, 0
+    got, want = (side.join(F.broadcast(unequal), "group", "left_semi").drop("group", *sums) for side in (got, want))
+    return n_rows, max(got.exceptAll(want).count(), want.exceptAll(got).count())
+
+
 def ingest_report(spark: SparkSession, csv_root: str, source_root: str,
                   names=("churners", "metrics", "cancel_funnel", "promo_codes")) -> DataFrame:
-    """Per export: rows read from CSV and rows that differ from the typed source table.
+    """Per export: rows read from CSV and rows that differ from the typed source table, by `differing_rows`.
 
-    The comparison is a multiset difference (`exceptAll`) in both directions,
-    a shuffle join that scales with the tables; 0 differing rows means the
-    ingest reproduced every source row.
+    0 differing rows means the ingest reproduced every source row.
     """
-    out = None
+    report = []
     for name in names:
         got = read_csv_export(spark, f"{csv_root.rstrip('/')}/{name}", name)
         want = expected_from_source(spark.read.schema(EXPORT_SCHEMAS[name]).parquet(
             f"{source_root.rstrip('/')}/{name}.parquet"), name)
-        tagged = (got.select(F.lit("read").alias("k"))
-                  .unionByName(got.exceptAll(want).select(F.lit("extra").alias("k")))
-                  .unionByName(want.exceptAll(got).select(F.lit("missing").alias("k"))))
-        part = tagged.agg(
-            F.lit(name).alias("table_name"), F.count_if(F.col("k") == "read").alias("rows_read"),
-            F.greatest(F.count_if(F.col("k") == "extra"), F.count_if(F.col("k") == "missing")).alias("rows_differing"))
-        out = part if out is None else out.unionByName(part)
-    return out
+        report.append((name, *differing_rows(got, want)))
+    return spark.createDataFrame(report, "table_name string, rows_read bigint, rows_differing bigint")
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -8,7 +8,7 @@ import pytest
 
 from churnwise.plans.delivery import MalformedWeeks, run_csv_delivery
 from churnwise.plans.publish import latest_run, read_output
-from churnwise.sources.csv_exports import CsvExports, read_csv_export
+from churnwise.sources.csv_exports import CsvExports, differing_rows, read_csv_export
 
 # Made up for the test: two subscribers, a reason with a line break, and the text that stands for null.
 CHURNERS = ("user_g_a_week__action_detail,user_g_a_week__action,user_g_a__first_subscription_datetime,user_g_a__audience_segment,"
@@ -59,3 +59,19 @@ def test_an_export_that_was_not_delivered(spark, tmp_path):
     (tmp_path / "churners").mkdir()
     with pytest.raises(Exception, match="churners"):
         CsvExports(spark, str(tmp_path)).subscriptions.count()
+
+
+def test_differing_rows_count_repeats_and_misplaced_nulls(spark):
+    def table(*rows):
+        return spark.createDataFrame(list(rows), "a string, b string, x double")
+
+    want = table(("p", None, 0.0), ("q", "r", 1.5), ("q", "r", 1.5), (None, None, None))
+    assert differing_rows(table((None, None, None), ("q", "r", 1.5), ("p", None, -0.0), ("q", "r", 1.5)), want) == (4, 0)
+    assert differing_rows(table(("q", "r", 1.5), (None, "p", 0.0), (None, None, None)), want) == (3, 2)
+    assert differing_rows(want.limit(0), want) == (0, 4)
+
+
+def test_equal_tables_are_compared_without_a_shuffle_of_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "exceptAll", lambda *_: pytest.fail("rows were compared one by one"))
+    rows = spark.range(1000).selectExpr("id", "cast(id as string) as name")
+    assert differing_rows(rows, rows.repartition(3)) == (1000, 0)
