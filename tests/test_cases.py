@@ -14,7 +14,7 @@ from churnwise.functions.exprs import parse_start, promo_family, rnd, tenure_buc
 from churnwise.functions.text import reason_form_text
 from churnwise.operators import funnel as fun
 from churnwise.operators import lifecycle as life
-from churnwise.operators.engagement import assign_tiers, engagement_features, tier_edges, weeks_before
+from churnwise.operators.engagement import assign_tiers, engagement_features, engagement_trajectory, tier_edges, weeks_before
 from churnwise.operators.promotions import first_promo, with_promo_family
 from churnwise.operators.weekly import weekly_summary
 from churnwise.sources.exports import strip_prefixes
@@ -233,3 +233,17 @@ def test_week_status_counts_use_first_state_row(spark):
     ])
     r = life.subscriber_rollup(df).collect()[0]
     assert (r.weeks_active, r.weeks_churned) == (1, 1)
+
+
+def test_trajectory_counts_users_once_per_offset_in_tasks_of_their_own_size(spark):
+    # User 1 churned in W2, with two dates in the week before; user 2 is retained; user 3 is no subscriber.
+    known = life.reference_weeks(subs(spark, [
+        (1, W1, "Active", None, None, None, None), (1, W2, None, None, None, "Churn", None), (1, W5, "Churn", None, None, None, None),
+        (2, W2, "Active", None, None, None, None), (None, W5, "Active", None, None, None, None)]))
+    assert sorted(map(tuple, known.collect())) == [(1, True, W2), (2, False, W2)]
+    eng = spark.createDataFrame([(1, W1, 2.0, 1.0, None, T0), (1, dt.date(2024, 1, 2), 4.0, None, None, T0), (1, W5, None, 3.0, None, T0),
+                                 (2, W1, 5.0, 1.0, None, T0), (2, None, 9.0, 9.0, None, T0), (3, W1, 7.0, 7.0, None, T0)], ENG)
+    found = engagement_trajectory(eng, known)
+    assert sorted(map(tuple, found.collect())) == [(False, 1, 1, 1, 5.0, 1.0), (True, -3, 1, 1, None, 3.0), (True, 1, 2, 1, 3.0, 1.0)]
+    # Dealt out by user into a set number of partitions, which are not merged into large ones.
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
