@@ -131,7 +131,8 @@ def read_csv_text(spark: SparkSession, path: str, name: str, multi_line: bool |
         rows = rows.select("*", F.input_file_name().alias("_file"), row.alias("_row"))
         known = spark.createDataFrame([(files[n], n) for n in numbers], "_file string, _number long")
         place = F.shiftleft("_number", PLACE_BITS).bitwiseOR(F.col("_row"))
-        return rows.join(known, "_file", "left").withColumn(PLACE, F.coalesce(place, F.raise_error(F.concat(
+        # One row per file: broadcast, so that rows stay where they were read instead of gathering by file.
+        return rows.join(F.broadcast(known), "_file", "left").withColumn(PLACE, F.coalesce(place, F.raise_error(F.concat(
             F.lit("not listed before: "), "_file")).cast("long"))).drop("_file", "_number", "_row")
 
     parts = [read(header, numbers) for header, numbers in alike.items()]

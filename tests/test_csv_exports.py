@@ -75,3 +75,8 @@ def test_equal_tables_are_compared_without_a_shuffle_of_their_rows(spark, monkey
     monkeypatch.setattr(type(spark.range(1)), "exceptAll", lambda *_: pytest.fail("rows were compared one by one"))
     rows = spark.range(1000).selectExpr("id", "cast(id as string) as name")
     assert differing_rows(rows, rows.repartition(3)) == (1000, 0)
+
+
+def test_rows_are_numbered_without_gathering_them_by_file(spark, tmp_path):
+    rows = read_csv_export(spark, f"{deliver(tmp_path)}/promo_codes", "promo_codes")
+    assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
