@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from churnwise.config import DEFAULT_CONFIG, ChurnConfig
 from churnwise.functions.exprs import rnd, safe_ratio
 from churnwise.operators.funnel import funnel_rows
-from churnwise.operators.lifecycle import event_rows, first_state_flags, state_weeks
+from churnwise.operators.lifecycle import event_rows, first_state_flags, state_rows, state_weeks
 
 WEEKLY_MEANS = {
     "engaged_time_per_user": "engaged_time_avg",
@@ -37,7 +37,8 @@ def weekly_observed_values(subs: DataFrame, engagement: DataFrame, cancellations
     """
     dated = F.col("date_week").isNotNull()
     events = event_rows(subs).where(dated)
-    kinds = [("status", state_weeks(subs).where(dated), "subscription_status"), ("action", events, "action"),
+    firsts = state_rows(subs).where(dated).groupBy("user_id", "date_week").agg(F.min(F.struct("row_seq", "subscription_status")).alias("r"))
+    kinds = [("status", firsts.select("date_week", "r.subscription_status"), "subscription_status"), ("action", events, "action"),
              ("churn_type", events.where(F.col("action") == "Churn"), "action_detail")]
     counts = None
     for kind, rows, column in kinds:

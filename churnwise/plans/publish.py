@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from churnwise.operators import funnel as fun_ops
 from churnwise.operators import quality as qa_ops
 from churnwise.operators import weekly as wk_ops
-from churnwise.operators.quantiles import ensure_checkpoint_dir
+from churnwise.operators.quantiles import checkpointed, ensure_checkpoint_dir
 from churnwise.plans import users as user_plans
 from churnwise.sources.csv_exports import read_published_csv, write_csv
 from churnwise.sources.exports import Exports, load_exports, strip_prefixes
@@ -100,8 +100,9 @@ def publish_run(spark: SparkSession, delivered: Exports, root: str | None = None
     features = user_plans.user_features(ex)
     write_csv(user_plans.publish_user_level(features), f"{run_dir}/user_level")
     write_csv(wk_ops.weekly_summary(ex.subscriptions, ex.engagement, ex.cancellations), f"{run_dir}/weekly_summary")
-    write_csv(wk_ops.observed_values_by_column(wk_ops.weekly_observed_values(
-        ex.subscriptions, ex.engagement, ex.cancellations)), f"{run_dir}/weekly_observed_values")
+    # The few counts are kept, as their columns have to be known before they can be laid out by week.
+    observed = checkpointed(wk_ops.weekly_observed_values(ex.subscriptions, ex.engagement, ex.cancellations))
+    write_csv(wk_ops.observed_values_by_column(observed), f"{run_dir}/weekly_observed_values")
     write_csv(fun_ops.funnel_summary(ex.cancellations), f"{run_dir}/funnel_summary")
     write_csv(fun_ops.cancel_reasons_clean(ex.cancellations), f"{run_dir}/cancel_reasons_clean")
 

@@ -16,7 +16,7 @@ from churnwise.operators import funnel as fun
 from churnwise.operators import lifecycle as life
 from churnwise.operators.engagement import assign_tiers, engagement_features, engagement_trajectory, tier_edges, weeks_before
 from churnwise.operators.promotions import first_promo, with_promo_family
-from churnwise.operators.weekly import weekly_summary
+from churnwise.operators.weekly import weekly_observed_values, weekly_summary
 from churnwise.sources.exports import strip_prefixes
 
 SUBS = ("row_seq long, user_id long, date_week date, subscription_status string, audience_segment string, "
@@ -247,3 +247,11 @@ def test_trajectory_counts_users_once_per_offset_in_tasks_of_their_own_size(spar
     assert sorted(map(tuple, found.collect())) == [(False, 1, 1, 1, 5.0, 1.0), (True, -3, 1, 1, None, 3.0), (True, 1, 2, 1, 3.0, 1.0)]
     # Dealt out by user into a set number of partitions, which are not merged into large ones.
     assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_observed_values_move_only_what_they_count(spark):
+    rows = subs(spark, [(1, W1, "Active", "Core", "2024-01-01", None, None), (1, W1, "Churn", "Core", None, None, None)])
+    found = weekly_observed_values(rows, spark.createDataFrame([], ENG), spark.createDataFrame([], CAN))
+    assert [tuple(r) for r in found.collect()] == [(W1, "status", "Active", 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("audience_segment" in line for line in plan.splitlines() if "Aggregate" in line)
