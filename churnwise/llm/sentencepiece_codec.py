@@ -31,6 +31,8 @@ from churnwise.llm.tables import evaluated_once, others, read, release_memory, s
 SPACE = "▁"
 #: Units and pairs remembered by a worker before it starts anew.
 REMEMBERED = 1 << 18
+#: Texts whose ids a worker holds before it sends them on.
+TEXTS_AT_ONCE = 256
 
 
 class PieceCodec:
@@ -149,6 +151,12 @@ def codec(model_file: str) -> PieceCodec:
     return PieceCodec(model_file)
 
 
+def ids_in_parts(own: PieceCodec, texts: pd.Series) -> Iterator[pd.Series]:
+    """The ids of `texts`, of `TEXTS_AT_ONCE` texts at a time: those of a whole batch take more memory than its texts."""
+    for i in range(0, len(texts), TEXTS_AT_ONCE):
+        yield pd.Series([own.ids(t).view(np.int32) for t in texts.iloc[i : i + TEXTS_AT_ONCE]], dtype=object)
+
+
 def encode(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """`docs` with a column `ids`: begin, the pieces of the whole text, end.
 
@@ -160,7 +168,7 @@ def encode(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = codec(model_file)
         for texts in batches:
-            yield pd.Series([own.ids(t).astype(np.int32) for t in texts], dtype=object)
+            yield from ids_in_parts(own, texts)
         own.forget()
 
     return docs.withColumn("ids", ids(text))

@@ -24,7 +24,7 @@ from churnwise.llm.language import language_samples, with_language
 from churnwise.llm.lm_scoring import scored_documents
 from churnwise.llm.near_copies import OverlapSearch, near_copy_groups
 from churnwise.llm.quality import judged, measured, word_counts
-from churnwise.llm.sentencepiece_codec import decode, encode
+from churnwise.llm.sentencepiece_codec import TEXTS_AT_ONCE, codec, decode, encode, ids_in_parts
 from churnwise.llm.url_rules import judged_urls
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -100,6 +100,17 @@ def test_encoding_equals_the_library_and_decodes(spark, docs):
         assert row["ids"] == want and row["decoded"] == model.decode(want)
 
 
+def test_ids_leave_the_encoder_in_small_parts(spark):
+    texts = [None if n % 50 == 0 else f"knoll {n}" for n in range(2 * TEXTS_AT_ONCE + 1)]
+    parts = list(ids_in_parts(codec(MODEL), pd.Series(texts, dtype=object)))
+    assert [len(p) for p in parts] == [TEXTS_AT_ONCE, TEXTS_AT_ONCE, 1]
+    model = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    want = [model.encode(t or "", add_bos=True, add_eos=True) for t in texts]
+    assert [ids.tolist() for p in parts for ids in p] == want
+    docs = spark.createDataFrame(list(enumerate(texts)), "n int, text string").coalesce(1)
+    assert [r["ids"] for r in encode(docs, MODEL).orderBy("n").collect()] == want
+
+
 def test_language_on_held_out_text(spark):
     rng = random.Random(2)
     stems = {"aa": "lomi keta runa sivo pelu".split(), "bb": "schtor gruund kreft blaum zwick".split()}  # made-up languages
