@@ -22,6 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 COMPLETE = "_COMPLETE"
+#: Stored bytes that one task folds, about, while the session has enough shuffle partitions.
+PART_BYTES = 4 << 20
 #: Per value column, the aggregate that folds the rows of a key. Folding folded rows again must give the same.
 Folds = dict[str, Callable[[str], Column]]
 #: Folders that this process wrote. Only these are removed once a snapshot replaces them.
@@ -49,18 +51,42 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return reader.parquet(path)
 
 
-def folded(rows: DataFrame, keys: list[str], folds: Folds) -> DataFrame:
-    """One row per key."""
+def folded(rows: DataFrame, keys: list[str], folds: Folds, dealt_by: list[str] | None = None) -> DataFrame:
+    """One row per key.
+
+    `dealt_by`, some or all of the keys, is for rows that hardly repeat a key. They are dealt out by these columns before
+    they are folded: folding what each task reads first would sort all of it and leave nearly as many rows.
+    """
+    if dealt_by:
+        rows = rows.repartition(*dealt_by)
     return rows.groupBy(*keys).agg(*[fold(c).alias(c) for c, fold in folds.items()])
 
 
+def folded_batches(spark: SparkSession, table_dir: str, keys: list[str], schema: T.StructType, folds: Folds,
+                   upto: int | None = None) -> DataFrame:
+    """One row per key of the stored rows, which hold a key once for each batch at most.
+
+    Their number of parts grows with the stored bytes, so a task sorts a bounded share of them. All rows of a user come
+    to one task, so what is made of them per user needs no further shuffle.
+    """
+    fs, table = file_system(spark, table_dir)
+    size = fs.getContentSummary(table).getLength() if fs.exists(table) else 0
+    parts = min(1 + size // PART_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = stored_rows(spark, table_dir, schema, upto).repartition(parts, *(["user_id"] if "user_id" in keys else keys))
+    return folded(rows, keys, folds)
+
+
 def start_upserts(rows: DataFrame, table_dir: str, checkpoint_dir: str, name: str, keys: list[str], folds: Folds,
-                  after_batch: Callable[[int], None] | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start folding a stream of rows into a keyed table; `after_batch` runs once a batch is stored."""
+                  after_batch: Callable[[int], None] | None = None, available_now: bool = True,
+                  dealt_by: list[str] | None = None) -> StreamingQuery:
+    """Start folding a stream of rows into a keyed table; `after_batch` runs once a batch is stored.
+
+    `dealt_by` is that of `folded`.
+    """
     table_dir = table_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_rows(folded(batch, keys, folds), table_dir, batch_id)
+        write_batch_rows(folded(batch, keys, folds, dealt_by), table_dir, batch_id)
         if after_batch:
             after_batch(batch_id)
 
@@ -113,7 +139,7 @@ def stored_rows(spark: SparkSession, table_dir: str, schema: T.StructType, upto:
 
 def current_rows(spark: SparkSession, table_dir: str, keys: list[str], schema: T.StructType, folds: Folds) -> DataFrame:
     """The current row per key of a keyed table (empty with `schema` when nothing was written)."""
-    return folded(stored_rows(spark, table_dir, schema), keys, folds)
+    return folded_batches(spark, table_dir, keys, schema, folds)
 
 
 def compact(spark: SparkSession, table_dir: str, keys: list[str], schema: T.StructType, folds: Folds) -> int:
@@ -129,7 +155,7 @@ def compact(spark: SparkSession, table_dir: str, keys: list[str], schema: T.Stru
     upto = max(_batches(spark, table_dir, "/_SUCCESS"), default=-1)
     if upto <= merged:
         return merged
-    write_snapshot(folded(stored_rows(spark, table_dir, schema, upto), keys, folds), folder, upto)
+    write_snapshot(folded_batches(spark, table_dir, keys, schema, folds, upto), folder, upto)
     remove_replaced(spark, [f"{table_dir}/batch_id={n}" for n in _batches(spark, table_dir) if n <= upto] + [before])
     return upto
 
