@@ -33,11 +33,12 @@ def _paths(work_dir: str, name: str):
     return f"{w}/{name}/table", f"{w}/{name}/_progress"
 
 
-def _keep(spark: SparkSession, rows: DataFrame, work_dir: str, name: str, after_batch=None) -> DataFrame:
+def _keep(spark: SparkSession, rows: DataFrame, work_dir: str, name: str, after_batch=None, dealt_by=None) -> DataFrame:
     """Fold all new rows of a stream into its stored state; returns the whole state."""
     keys, schema, folds, _ = RESULTS[name]
     table, progress = _paths(work_dir, name)
-    run_to_end(start_upserts(rows.select(*schema.fieldNames()), table, progress, name, keys, folds, after_batch))
+    run_to_end(start_upserts(rows.select(*schema.fieldNames()), table, progress, name, keys, folds, after_batch,
+                              dealt_by=dealt_by))
     return current_rows(spark, table, keys, schema, folds)
 
 
@@ -147,7 +148,7 @@ def user_churn_state_stream(spark: SparkSession, source_root: str, work_dir: str
         F.when(is_state, F.struct("row_seq", F.col("subscription_status").alias("status"))).alias("kept"),
         F.col("action").eqNullSafe("Churn").cast("long").alias("churn_rows"),
         F.when(~is_state, F.struct("row_seq", "action")).alias("last_ev"))
-    return users_from_state(_keep(spark, rows, work_dir, "user_churn_state_stream"))
+    return users_from_state(_keep(spark, rows, work_dir, "user_churn_state_stream", dealt_by=["user_id", "date_week"]))
 
 
 def users_from_state(state: DataFrame) -> DataFrame:

@@ -33,3 +33,10 @@ def test_more_stored_rows_are_folded_in_more_parts(spark, monkeypatch):
     current = _current(spark, table)
     assert current.count() == 800
     assert current.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_subscribers_are_made_of_stored_rows_in_one_shuffle(spark):
+    users = jobs.users_from_state(_current(spark, _stored(spark)))
+    assert users._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    last = WEEK + datetime.timedelta(7)
+    assert sorted(map(tuple, users.collect())) == [(user, last, "Active", WEEK, 2, "action 1") for user in range(400)]
