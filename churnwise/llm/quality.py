@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.byte_bpe import PATTERN
-from churnwise.llm.tables import evaluated_once, others, read, tokenizer_dir, unused, windows, word_codes
+from churnwise.llm.tables import evaluated_once, others, read, release_memory, tokenizer_dir, unused, windows, word_codes
 from churnwise.operators.quantiles import checkpointed
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -99,6 +99,8 @@ def measured(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
         own = Fertility(model_file)
         for texts in batches:
             yield pd.DataFrame([word_counts(t) + own.measures(t) for t in texts], columns=[*COUNTS, *FERTILITY])
+        del own
+        release_memory()
 
     kept = others(docs.columns, (*COUNTS, *FERTILITY, "text_hash", "base_failed"))
     name = unused("measures", docs.columns)
