@@ -4,7 +4,8 @@ Rows of the subscription, metrics and funnel exports arrive in batches by
 `loaded_at`; promotion codes are present from the start. Merging the batch
 that ends at boundary T:
 
-1. finds the users with a row loaded in (previous boundary, T],
+1. finds the users with a row loaded in (previous boundary, T] (in the first
+   batch that is every user, so this step and the filter below are left out),
 2. rebuilds only those users from the rows loaded up to T (raw rows of other
    users are filtered out before anything is grouped),
 3. replaces them in the stored table (anti-join plus union on user_id),
@@ -22,6 +23,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,12 +129,20 @@ def merge_batch(spark: SparkSession, base: str, store: str, upto: _dt.datetime,
     stored = stored_version(spark, store, upto)
     if stored is not None:
         return stored
-    touched = checkpointed(touched_users(spark, base, previous, upto))
-    merged = publish_user_level(user_features(ExportsUpTo(spark, base, upto=upto, users=touched), cfg, tiers=False))
-    if previous is not None:
+    # The first batch touches every user it holds, so there is nobody to look up or to keep.
+    touched = None if previous is None else checkpointed(touched_users(spark, base, previous, upto))
+    loaded = ExportsUpTo(spark, base, upto=upto, users=touched)
+    if touched is not None:
+        # Rolled up by user and by week: both take the rows of touched users from one read and one join.
+        loaded.subscriptions = loaded.subscriptions.drop("loaded_at").persist(StorageLevel.DISK_ONLY)
+    merged = publish_user_level(user_features(loaded, cfg, tiers=False))
+    if touched is not None:
         kept = read_version(spark, store, previous).drop("engagement_tier").join(touched, "user_id", "left_anti")
         merged = kept.unionByName(merged)
-    merged = checkpointed(merged)  # read for the tier edges and again for the tiers
+    try:
+        merged = checkpointed(merged)  # read for the tier edges and again for the tiers
+    finally:
+        loaded.subscriptions.unpersist()
     tiered = assign_tiers(merged, tier_edges(merged, cfg=cfg), cfg=cfg).select(
         *[F.col(f"`{c}`") for c in USER_LEVEL_COLUMNS])
     path = f"{version_path(store, upto)}/{uuid.uuid4().hex}"
