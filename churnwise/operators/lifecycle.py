prep_run: derive the weekly status flags once, without filling memory

Symptom: prep_run spilled while it reduced subscription rows to weeks, and did so twice, for the subscriber table and the weekly summary.
Evidence: Almost no user-week repeats, so combining rows where they are read held nearly all of them. With 10 times the sf0.1 tables read in 3 tasks (6 cores, 2 GB heap, Spark's event log), the run spilled 313 MB to disk and shuffled 554 MB.
Fix: The rows are dealt out by user and week before they are combined, and both tables share the result, kept on disk during the run.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1876 -> 2066 s, shuffle 6.07 -> 5.08 GB, spill 0.16 -> 0.16 GB, read 8.78 -> 8.77 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 7672 -> 7403 s, shuffle 39.36 -> 31.70 GB, spill 6.05 -> 1.20 GB, read 52.67 -> 52.63 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1616 -> 1954 s, shuffle 5.32 -> 4.63 GB, spill 0.27 -> 0.27 GB, read 8.20 -> 8.14 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -132,17 +132,33 @@ def first_state_flags(subs: DataFrame, statuses: dict[str, str]) -> DataFrame:
         *[F.min_by(status == s, seq).alias(name) for s, name in statuses.items()])
 
 
-def week_status_counts(subs: DataFrame) -> DataFrame:
-    """Per user: dated weeks whose first state row (export order) is Active, and Churn."""
-    firsts = first_state_flags(
-        subs.where(F.col("user_id").isNotNull() & F.col("date_week").isNotNull()),
-        {"Active": "weeks_active", "Churn": "weeks_churned"})
-    return firsts.groupBy("user_id").agg(
-        F.count_if(F.col("weeks_active")).alias("weeks_active"),
-        F.count_if(F.col("weeks_churned")).alias("weeks_churned"))
+def dated_state_flags(subs: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """`first_state_flags` of dated weeks, with a column named after each status, for several roll-ups to share.
+
+    Hardly any user-week repeats, so combining rows where they are read would hold nearly all of them in memory. They
+    are dealt out first, into all of the session's shuffle partitions.
+    """
+    parts = int(subs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dated = state_rows(subs).where(F.col("date_week").isNotNull())
+    rows = dated.select("user_id", "date_week", "row_seq", "action", "subscription_status")
+    return first_state_flags(rows.repartition(parts, "user_id", "date_week"),
+                             {s: s for s in dict.fromkeys(["Active", "Churn", *cfg.statuses])})
+
+
+def week_status_counts(subs: DataFrame, flags: DataFrame | None = None) -> DataFrame:
+    """Per user: dated weeks whose first state row (export order) is Active, and Churn.
+
+    `flags` are the `dated_state_flags` of `subs`, if they are at hand.
+    """
+    if flags is None:
+        flags = first_state_flags(subs.where(F.col("user_id").isNotNull() & F.col("date_week").isNotNull()),
+                                  {s: s for s in ("Active", "Churn")})
+    return flags.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.count_if(F.col("Active")).alias("weeks_active"),
+        F.count_if(F.col("Churn")).alias("weeks_churned"))
 
 
-def subscriber_rollup(subs: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+def subscriber_rollup(subs: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG, flags: DataFrame | None = None) -> DataFrame:
     """One row per spine user (distinct non-null user_id).
 
     Columns: audience_segment, first_subscription_datetime, first_week_seen,
@@ -156,6 +172,8 @@ def subscriber_rollup(subs: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG) -> Dat
     per user before the shuffle. The per-week status counts come from a
     separate fixed-width aggregate; both sides leave their aggregation
     hash-partitioned on user_id, so the join between them adds no exchange.
+    That aggregate starts from `flags`, the `dated_state_flags` of `subs`, if
+    they are at hand.
     """
     rows = _subscriber_rows(subs)
     week = F.col("date_week")
@@ -180,7 +198,7 @@ def subscriber_rollup(subs: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG) -> Dat
         F.count_if(action.isNotNull()).alias("event_rows"),
         F.max(dated & action.isNull()).alias("has_dated_state"),
     )
-    weeks = week_status_counts(subs)
+    weeks = week_status_counts(subs, flags)
     joined = picked.join(weeks, "user_id", "left")
     cols = [c for c in picked.columns if c not in ("first_week_seen", "last_week_seen")]
     head = ["user_id", "audience_segment", "first_subscription_datetime", "first_week_seen", "last_week_seen"]

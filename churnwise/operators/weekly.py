@@ -23,11 +23,15 @@ WEEKLY_MEANS = {
 }
 
 
-def weekly_status(subs: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Deduplicated state rows per week and status; a week whose kept statuses are all null has no row."""
-    firsts = first_state_flags(subs.where(F.col("date_week").isNotNull()), cfg.statuses)
-    known = firsts.where(F.coalesce(*cfg.statuses.values()).isNotNull())
-    return known.groupBy("date_week").agg(*[F.count_if(F.col(name)).alias(name) for name in cfg.statuses.values()])
+def weekly_status(subs: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG, flags: DataFrame | None = None) -> DataFrame:
+    """Deduplicated state rows per week and status; a week whose kept statuses are all null has no row.
+
+    `flags` are the `dated_state_flags` of `subs`, if they are at hand.
+    """
+    if flags is None:
+        flags = first_state_flags(subs.where(F.col("date_week").isNotNull()), {s: s for s in cfg.statuses})
+    known = flags.where(F.coalesce(*cfg.statuses).isNotNull())
+    return known.groupBy("date_week").agg(*[F.count_if(F.col(s)).alias(name) for s, name in cfg.statuses.items()])
 
 
 def weekly_observed_values(subs: DataFrame, engagement: DataFrame, cancellations: DataFrame) -> DataFrame:
@@ -82,9 +86,12 @@ def weekly_engagement(engagement: DataFrame) -> DataFrame:
 
 
 def weekly_summary(subs: DataFrame, engagement: DataFrame, cancellations: DataFrame,
-                   cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per observed week, ascending, zero-filled, with the weekly churn rate."""
-    parts = [weekly_status(subs, cfg), weekly_events(subs, cfg), weekly_funnel_users(cancellations),
+                   cfg: ChurnConfig = DEFAULT_CONFIG, flags: DataFrame | None = None) -> DataFrame:
+    """One row per observed week, ascending, zero-filled, with the weekly churn rate.
+
+    `flags` are the `dated_state_flags` of `subs`, if they are at hand.
+    """
+    parts = [weekly_status(subs, cfg, flags), weekly_events(subs, cfg), weekly_funnel_users(cancellations),
              weekly_engagement(engagement)]
     stacked = parts[0]
     for p in parts[1:]:

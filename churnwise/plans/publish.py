@@ -14,10 +14,12 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import funnel as fun_ops
+from churnwise.operators import lifecycle as life_ops
 from churnwise.operators import quality as qa_ops
 from churnwise.operators import weekly as wk_ops
 from churnwise.operators.quantiles import checkpointed, ensure_checkpoint_dir
@@ -97,9 +99,14 @@ def publish_run(spark: SparkSession, delivered: Exports, root: str | None = None
     write_csv(validation, f"{run_dir}/_validation")
     write_csv(qa_ops.quarantined_rows(ex.subscriptions, ex.cancellations), f"{run_dir}/quarantined_rows")
 
-    features = user_plans.user_features(ex)
-    write_csv(user_plans.publish_user_level(features), f"{run_dir}/user_level")
-    write_csv(wk_ops.weekly_summary(ex.subscriptions, ex.engagement, ex.cancellations), f"{run_dir}/weekly_summary")
+    flags = life_ops.dated_state_flags(ex.subscriptions).persist(StorageLevel.DISK_ONLY)
+    try:
+        features = user_plans.user_features(ex, flags=flags)
+        write_csv(user_plans.publish_user_level(features), f"{run_dir}/user_level")
+        weekly = wk_ops.weekly_summary(ex.subscriptions, ex.engagement, ex.cancellations, flags=flags)
+        write_csv(weekly, f"{run_dir}/weekly_summary")
+    finally:
+        flags.unpersist()
     # The few counts are kept, as their columns have to be known before they can be laid out by week.
     observed = checkpointed(wk_ops.weekly_observed_values(ex.subscriptions, ex.engagement, ex.cancellations))
     write_csv(wk_ops.observed_values_by_column(observed), f"{run_dir}/weekly_observed_values")

@@ -50,9 +50,9 @@ USER_LEVEL_COLUMNS = (
 DATE_COLUMNS = ("first_subscription_datetime", "first_week_seen", "last_week_seen", "churn_week")
 
 
-def lifecycle_users(ex: Exports, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+def lifecycle_users(ex: Exports, cfg: ChurnConfig = DEFAULT_CONFIG, flags: DataFrame | None = None) -> DataFrame:
     """Spine users with profile, churn, tenure, lifecycle counts and reference week."""
-    return reference_week(with_tenure(subscriber_rollup(ex.subscriptions, cfg), cfg))
+    return reference_week(with_tenure(subscriber_rollup(ex.subscriptions, cfg, flags), cfg))
 
 
 def user_engagement_table(ex: Exports, users: DataFrame | None = None,
@@ -65,14 +65,15 @@ def user_engagement_table(ex: Exports, users: DataFrame | None = None,
 
 
 def user_features(ex: Exports, cfg: ChurnConfig = DEFAULT_CONFIG, tiers: bool = True,
-                  engagement: bool = True) -> DataFrame:
+                  engagement: bool = True, flags: DataFrame | None = None) -> DataFrame:
     """Every per-user column, typed (dates stay dates), before publication.
 
     With `tiers=False` the quartile edges are not computed and engagement_tier
     is left out, for reports that do not need it. With `engagement=False` the
     metrics export is not read at all (no engagement columns, no tier).
+    `flags` are the `dated_state_flags` of the subscriptions, if they are at hand.
     """
-    users = lifecycle_users(ex, cfg)
+    users = lifecycle_users(ex, cfg, flags)
     promo = first_promo(ex.promos).drop("_has_row")
     funnel = user_funnel_stats(ex.cancellations)
     joined = with_funnel_flags(with_promo_family(

@@ -16,7 +16,7 @@ from churnwise.operators import funnel as fun
 from churnwise.operators import lifecycle as life
 from churnwise.operators.engagement import assign_tiers, engagement_features, engagement_trajectory, tier_edges, weeks_before
 from churnwise.operators.promotions import first_promo, with_promo_family
-from churnwise.operators.weekly import weekly_observed_values, weekly_summary
+from churnwise.operators.weekly import weekly_observed_values, weekly_status, weekly_summary
 from churnwise.sources.exports import strip_prefixes
 
 SUBS = ("row_seq long, user_id long, date_week date, subscription_status string, audience_segment string, "
@@ -255,3 +255,18 @@ def test_observed_values_move_only_what_they_count(spark):
     assert [tuple(r) for r in found.collect()] == [(W1, "status", "Active", 1)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert not any("audience_segment" in line for line in plan.splitlines() if "Aggregate" in line)
+
+
+def test_shared_state_flags_give_the_same_counts_without_combining_rows_where_they_are_read(spark):
+    rows = subs(spark, [(1, W1, "Active", None, None, None, None), (1, W1, "Churn", None, None, None, None), (1, W2, None, None, None, None, None),
+                        (1, W2, "Active", None, None, None, None), (2, W1, "Churn", None, None, None, None), (2, None, "Active", None, None, None, None),
+                        (None, W1, "Active", None, None, None, None), (None, W1, "Churn", None, None, None, None),
+                        (3, W5, "Paused", None, None, None, None), (3, W1, None, None, None, "Churn", None)])
+    flags = life.dated_state_flags(rows)
+    by_user = sorted(map(tuple, life.week_status_counts(rows, flags).collect()))
+    assert by_user == sorted(map(tuple, life.week_status_counts(rows).collect())) == [(1, 1, 0), (2, 0, 1), (3, 0, 0)]
+    by_week = sorted(map(tuple, weekly_status(rows, flags=flags).collect()))
+    assert by_week == sorted(map(tuple, weekly_status(rows).collect())) == [(W1, 2, 1), (W5, 0, 0)]
+    # Below the shuffle, which comes last in the plan's text, nothing is held to be combined.
+    plan = flags._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[-1]
