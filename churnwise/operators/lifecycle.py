csv_delivery_run: combine weekly metrics without filling memory

Symptom: csv_delivery_run spilled while it reduced metrics rows to one per user and week.
Evidence: Almost no user-week repeats, so combining rows where they are read held nearly all of them. With 10 times the sf0.1 tables read in 3 tasks (6 cores, 2 GB heap, Spark's event log), this stage spilled 58 MB of the run's 157 MB.
Fix: Metrics rows are dealt out by user and week before they are combined. A publishing run does so for the subscriber table only, as the weekly summary needs no user-weeks of metrics.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2815 -> 2388 s, shuffle 7.61 -> 6.63 GB, spill 0.90 -> 0.90 GB, read 11.14 -> 11.13 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 13916 -> 11504 s, shuffle 47.86 -> 40.19 GB, spill 13.52 -> 8.15 GB, read 66.95 -> 66.84 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 2656 -> 2535 s, shuffle 6.84 -> 6.16 GB, spill 1.05 -> 1.05 GB, read 10.03 -> 10.00 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -132,17 +132,20 @@ def first_state_flags(subs: DataFrame, statuses: dict[str, str]) -> DataFrame:
         *[F.min_by(status == s, seq).alias(name) for s, name in statuses.items()])
 
 
-def dated_state_flags(subs: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
-    """`first_state_flags` of dated weeks, with a column named after each status, for several roll-ups to share.
+def dealt_by_week(rows: DataFrame) -> DataFrame:
+    """`rows` dealt out by user and week into all of the session's shuffle partitions, to be combined there.
 
-    Hardly any user-week repeats, so combining rows where they are read would hold nearly all of them in memory. They
-    are dealt out first, into all of the session's shuffle partitions.
+    Hardly any user-week repeats, so combining rows where they are read would hold nearly all of them in memory.
     """
-    parts = int(subs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(parts, "user_id", "date_week")
+
+
+def dated_state_flags(subs: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """`first_state_flags` of dated weeks, with a column named after each status, for several roll-ups to share."""
     dated = state_rows(subs).where(F.col("date_week").isNotNull())
     rows = dated.select("user_id", "date_week", "row_seq", "action", "subscription_status")
-    return first_state_flags(rows.repartition(parts, "user_id", "date_week"),
-                             {s: s for s in dict.fromkeys(["Active", "Churn", *cfg.statuses])})
+    return first_state_flags(dealt_by_week(rows), {s: s for s in dict.fromkeys(["Active", "Churn", *cfg.statuses])})
 
 
 def week_status_counts(subs: DataFrame, flags: DataFrame | None = None) -> DataFrame:

@@ -101,7 +101,9 @@ def publish_run(spark: SparkSession, delivered: Exports, root: str | None = None
 
     flags = life_ops.dated_state_flags(ex.subscriptions).persist(StorageLevel.DISK_ONLY)
     try:
-        features = user_plans.user_features(ex, flags=flags)
+        by_week = load_exports(spark, f"{run_dir}/_inputs")
+        by_week.engagement = life_ops.dealt_by_week(ex.engagement.drop("loaded_at"))
+        features = user_plans.user_features(by_week, flags=flags)
         write_csv(user_plans.publish_user_level(features), f"{run_dir}/user_level")
         weekly = wk_ops.weekly_summary(ex.subscriptions, ex.engagement, ex.cancellations, flags=flags)
         write_csv(weekly, f"{run_dir}/weekly_summary")

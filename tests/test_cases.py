@@ -14,7 +14,8 @@ from churnwise.functions.exprs import parse_start, promo_family, rnd, tenure_buc
 from churnwise.functions.text import reason_form_text
 from churnwise.operators import funnel as fun
 from churnwise.operators import lifecycle as life
-from churnwise.operators.engagement import assign_tiers, engagement_features, engagement_trajectory, tier_edges, weeks_before
+from churnwise.operators.engagement import (assign_tiers, engagement_features, engagement_trajectory, engagement_user_weeks, tier_edges,
+                                            weeks_before)
 from churnwise.operators.promotions import first_promo, with_promo_family
 from churnwise.operators.weekly import weekly_observed_values, weekly_status, weekly_summary
 from churnwise.sources.exports import strip_prefixes
@@ -270,3 +271,15 @@ def test_shared_state_flags_give_the_same_counts_without_combining_rows_where_th
     # Below the shuffle, which comes last in the plan's text, nothing is held to be combined.
     plan = flags._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[-1]
+
+
+def test_metrics_dealt_by_week_give_the_same_features_without_combining_rows_where_they_are_read(spark):
+    # User 1 has a repeated row and a week without values, one row has no user and one no week.
+    eng = spark.createDataFrame([(1, W1, 2.0, 1.0, 0.5, T0), (1, W1, 2.0, 1.0, 0.5, T0), (1, W2, None, None, None, T0),
+                                 (2, None, 4.0, 0.0, None, T0), (None, W1, 8.0, 1.0, 0.5, T0)], ENG)
+    ref = spark.createDataFrame([(1, W5), (2, None), (3, W5)], "user_id long, ref_week date")
+    dealt = life.dealt_by_week(eng)
+    found = sorted(map(tuple, engagement_features(dealt, ref).collect()))
+    assert found == sorted(map(tuple, engagement_features(eng, ref).collect())) and [r[0] for r in found] == [1, 2]
+    plan = engagement_user_weeks(dealt)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[-1]
